@@ -60,6 +60,13 @@ def parse_lines(lines: DataFrame, sep: str = DEFAULT_SEP, sep_by_source: dict[st
     )
 
 
+def computed_once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
+    """Select ``keep`` plus the named expressions, evaluated once per row: they are produced by a
+    one-row generator, so later filters cannot re-inline (and re-evaluate) them."""
+    packed = F.struct(*[e.alias(n) for n, e in exprs.items()])
+    return df.select(*[col(k) for k in keep], F.inline(F.array(packed)))
+
+
 def line_status(n_columns: Column | int) -> Column:
     """'blank', 'malformed' or 'kept' for a parsed line, given the expected column count."""
     n = F.lit(n_columns) if isinstance(n_columns, int) else n_columns
