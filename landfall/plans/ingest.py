@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -219,8 +220,13 @@ class BatchResult:
     report_path: str | None = None
 
 
-def run_batch(spark: SparkSession, landing: Landing, request: BatchRequest, base: str | None = None) -> BatchResult:
-    """Run one batch request; raises SidecarError, before writing anything, on a broken sidecar."""
+def run_batch(spark: SparkSession, landing: Landing, request: BatchRequest, base: str | None = None,
+              parallel_loads: int = 4) -> BatchResult:
+    """Run one batch request; raises SidecarError, before writing anything, on a broken sidecar.
+
+    The loads of a run are independent, so up to ``parallel_loads`` of them are submitted as concurrent
+    Spark jobs; a run with ``stop_after`` loads one table after the other.
+    """
     result = BatchResult(request)
     input_root = InputRoot.parse(request.input_root)
     output_root = resolve(base, request.output_root)
@@ -230,6 +236,14 @@ def run_batch(spark: SparkSession, landing: Landing, request: BatchRequest, base
     specs = table_specs(landing.catalog(), input_root, tables)
     ids = run_file_ids(landing, specs, request.instant)
     skipped: list[TableSpec] = []
+    to_load: list[TableSpec] = []
+
+    def load(spec: TableSpec) -> LoadResult:
+        return load_table(
+            spark, landing, spec, output_root, request.run_date, request.instant, sep, filter_name,
+            None if ids is None else ids[spec.table_name],
+        )
+
     for i, spec in enumerate(specs):
         folder = snapshot_folder(output_root, spec.table_name, request.run_date)
         action = SKIP if fs.is_committed(spark, folder) else LOAD
@@ -240,11 +254,14 @@ def run_batch(spark: SparkSession, landing: Landing, request: BatchRequest, base
         if action == SKIP:
             log.info("table %s already committed for %s: skipped", spec.table_name, request.run_date)
             skipped.append(spec)
-            continue
-        result.loads[spec.table_name] = load_table(
-            spark, landing, spec, output_root, request.run_date, request.instant, sep, filter_name,
-            None if ids is None else ids[spec.table_name],
-        )
+        elif request.stop_after is not None or parallel_loads <= 1:
+            result.loads[spec.table_name] = load(spec)
+        else:
+            to_load.append(spec)
+    if to_load:
+        with ThreadPoolExecutor(max_workers=min(parallel_loads, len(to_load))) as pool:
+            for spec, res in zip(to_load, pool.map(load, to_load)):
+                result.loads[spec.table_name] = res
     raw = raw_line_counts(landing, skipped, request.instant, ids)
     for spec in specs:
         load = result.loads.get(spec.table_name)
