@@ -96,6 +96,53 @@ class Landing:
             lines=read("data_lines").select("line_id", "file_id", "line_no", "line"),
         )
 
+    @classmethod
+    def from_folders(cls, spark: SparkSession, base: str) -> "Landing":
+        """Open a live folder tree ``base/<root>/<source>/<table>/`` holding sidecars (``*.meta``) and
+        data files. Paths in the tables are relative to ``base``; a file's id is a hash of its path and
+        its arrival time its modification time. Lines carry a unique id but no line number, which a
+        text scan does not know."""
+        base = base.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{base}/*/*/*/*")
+        fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        prefix = str(fs.makeQualified(jvm.org.apache.hadoop.fs.Path(base))) + "/"
+        listed = []
+        for status in fs.globStatus(pattern) or []:
+            if not status.isFile():
+                continue
+            rel = str(status.getPath())[len(prefix):]
+            root, source, table, name = rel.split("/")
+            if name.endswith(SIDECAR_SUFFIX) or name.startswith((".", "_")):
+                continue
+            when = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc).replace(tzinfo=None)
+            listed.append((rel, root, source, table, name, when, None))
+        files = spark.createDataFrame(
+            listed,
+            "path string, root string, source string, table_name string, file_name string, "
+            "received_at timestamp_ntz, removed_at timestamp_ntz",
+        ).select(F.xxhash64("path").alias("file_id"), "root", "source", "table_name", "file_name",
+                 "received_at", "removed_at")
+        # File paths in _metadata are percent-encoded; '+' is protected so that it does not become a space.
+        decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        relative = F.when(decoded.startswith(prefix), decoded.substr(len(prefix) + 1, 1 << 30))
+        meta = spark.read.text(f"{base}/*/*/*/*{SIDECAR_SUFFIX}", wholetext=True).select(
+            relative.alias("meta_path"), F.col("value").alias("content")
+        )
+        parts = F.split("meta_path", "/")
+        sidecars = meta.select(
+            "meta_path", F.get(parts, 0).alias("root"), F.get(parts, 1).alias("source"),
+            F.get(parts, 2).alias("table_name"), F.get(parts, 3).alias("file_name"), "content",
+        )
+        raw = spark.read.option("lineSep", "\n").text(f"{base}/*/*/*/*")
+        lines = raw.select(
+            F.monotonically_increasing_id().alias("line_id"),
+            F.xxhash64(relative).alias("file_id"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            F.col("value").alias("line"),
+        )
+        return cls(sidecars=sidecars, files=files, lines=lines)
+
     def files_at(self, instant: str | dt.datetime | None = None) -> DataFrame:
         """Data files present at ``instant`` (all files never removed when it is None)."""
         t = as_instant(instant)
