@@ -7,8 +7,6 @@ for; every job reads whole tables and lets Spark push the folder and file filter
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ from landfall.plans.workspace import new_workspace
 from landfall.sinks import fs, snapshot
 from landfall.sources import catalog
 from landfall.sources.delimited import BLANK, DEFAULT_SEP, KEPT, MALFORMED, col, line_status, parse_lines, records
-from landfall.sources.landing import InputRoot, Landing, as_instant, is_data_file
+from landfall.sources.landing import InputRoot, Landing, is_data_file
 
 # The folder state most jobs read: every file received and not removed by then.
 CURRENT = "2024-07-01 00:00:00"
@@ -33,16 +31,16 @@ LANDING = "landing"
 SEP_BY_SOURCE = {"west": "|"}
 
 
-def _landing(spark: SparkSession, store: str) -> Landing:
+def landing_store(spark: SparkSession, store: str) -> Landing:
     return Landing.from_store(spark, store)
 
 
-def _requests(spark: SparkSession, store: str) -> DataFrame:
+def request_table(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(f"{store.rstrip('/')}/run_requests.parquet")
 
 
 def request(spark: SparkSession, store: str, request_id: int) -> BatchRequest:
-    rows = _requests(spark, store).filter(F.col("request_id") == request_id).collect()
+    rows = request_table(spark, store).filter(F.col("request_id") == request_id).collect()
     if not rows:
         raise KeyError(f"no run request {request_id}")
     return BatchRequest.from_row(rows[0])
@@ -69,33 +67,33 @@ def folder_records(landing: Landing, folder: str, instant=CURRENT, sep: str = DE
 # ---- catalog ---------------------------------------------------------------------------------------
 
 def catalog_discover(spark: SparkSession, store: str) -> DataFrame:
-    return catalog.discover(_landing(spark, store).sidecars)
+    return catalog.discover(landing_store(spark, store).sidecars)
 
 
 def catalog_columns(spark: SparkSession, store: str) -> DataFrame:
-    return catalog.catalog_columns(_landing(spark, store).sidecars)
+    return catalog.catalog_columns(landing_store(spark, store).sidecars)
 
 
 def catalog_type_overrides(spark: SparkSession, store: str) -> DataFrame:
-    return catalog.type_overrides(_landing(spark, store).sidecars)
+    return catalog.type_overrides(landing_store(spark, store).sidecars)
 
 
 def output_schema(spark: SparkSession, store: str) -> DataFrame:
-    return catalog.output_schema(_landing(spark, store).sidecars)
+    return catalog.output_schema(landing_store(spark, store).sidecars)
 
 
 def catalog_validate(spark: SparkSession, store: str) -> DataFrame:
-    return catalog.validate(_landing(spark, store).sidecars).select(
+    return catalog.validate(landing_store(spark, store).sidecars).select(
         "meta_path", F.col("line_no").cast("int").alias("line_no"), "issue", "severity"
     )
 
 
 def sidecar_conflicts(spark: SparkSession, store: str) -> DataFrame:
-    return catalog.sidecar_conflicts(_landing(spark, store).sidecars)
+    return catalog.sidecar_conflicts(landing_store(spark, store).sidecars)
 
 
 def cross_source_schema_drift(spark: SparkSession, store: str, root: str = LANDING) -> DataFrame:
-    return catalog.schema_drift(_landing(spark, store).sidecars, root)
+    return catalog.schema_drift(landing_store(spark, store).sidecars, root)
 
 
 # ---- listing and scans -----------------------------------------------------------------------------
@@ -104,22 +102,22 @@ def input_file_listing(spark: SparkSession, store: str, request_id: int = 5134)
     """Files present in the input folders of one request at its instant, and whether a load reads them."""
     req = request(spark, store, request_id)
     root = InputRoot.parse(req.input_root)
-    files = _landing(spark, store).files_at(req.instant).filter(root.contains(F.col("root"), F.col("source")))
+    files = landing_store(spark, store).files_at(req.instant).filter(root.contains(F.col("root"), F.col("source")))
     return files.select("file_id", "source", "table_name", "file_name", is_data_file(F.col("file_name")).alias("read"))
 
 
 def csv_scan(spark: SparkSession, store: str, folder: str = "landing/south/vMEDIC", instant=CURRENT,
              sep: str = DEFAULT_SEP) -> DataFrame:
-    return folder_records(_landing(spark, store), folder, instant, sep)[1]
+    return folder_records(landing_store(spark, store), folder, instant, sep)[1]
 
 
 def multi_source_scan(spark: SparkSession, store: str, folder: str = "landing/*/vSEJOUR", instant=CURRENT,
                       sep: str = DEFAULT_SEP) -> DataFrame:
-    return folder_records(_landing(spark, store), folder, instant, sep, keep=("line_id", "source"))[1]
+    return folder_records(landing_store(spark, store), folder, instant, sep, keep=("line_id", "source"))[1]
 
 
 def _landing_classified(spark, store, instant=CURRENT, roots=(LANDING,)):
-    landing = _landing(spark, store)
+    landing = landing_store(spark, store)
     folders = audits.folder_table(landing, list(roots))
     return landing, folders, audits.classified(landing, folders, instant, DEFAULT_SEP, SEP_BY_SOURCE)
 
@@ -159,13 +157,13 @@ def lenient_date_audit(spark: SparkSession, store: str, instant=CURRENT) -> Data
 
 def filter_line_type_job(spark: SparkSession, store: str, folder: str = "landing/south/vSEJOUR",
                          instant=CURRENT) -> DataFrame:
-    _, recs = folder_records(_landing(spark, store), folder, instant)
+    _, recs = folder_records(landing_store(spark, store), folder, instant)
     return filter_line_type(recs).select("line_id", F.col("LINE_TYPE").alias("line_type"))
 
 
 def filter_named_job(spark: SparkSession, store: str, folder: str = "landing/south/vMEDIC", instant=CURRENT,
                      names: tuple[str | None, ...] = (None, "R3", "r3", "R4")) -> DataFrame:
-    _, recs = folder_records(_landing(spark, store), folder, instant)
+    _, recs = folder_records(landing_store(spark, store), folder, instant)
     out = None
     for name in names:
         kept = filter_named(recs, name).select(F.lit(name or "none").alias("filter_name"), "line_id")
@@ -175,13 +173,13 @@ def filter_named_job(spark: SparkSession, store: str, folder: str = "landing/sou
 
 def normalize_columns_job(spark: SparkSession, store: str, folder: str = "landing/north/vSEJOUR",
                           instant=CURRENT) -> DataFrame:
-    spec, recs = folder_records(_landing(spark, store), folder, instant)
+    spec, recs = folder_records(landing_store(spark, store), folder, instant)
     return normalize_columns(recs, spec.names)
 
 
 def _one_field(spark, store, field, fn, out_names, folder="landing/north/vSEJOUR", instant=CURRENT,
                normalized=True):
-    _, recs = folder_records(_landing(spark, store), folder, instant)
+    _, recs = folder_records(landing_store(spark, store), folder, instant)
     raw = col(field)
     src = normalize_text(raw) if normalized else raw
     return recs.select("line_id", src.alias(out_names[0]), fn(src).alias(out_names[1]))
@@ -209,7 +207,7 @@ def parse_date_job(spark: SparkSession, store: str) -> DataFrame:
 
 def typed_projection_job(spark: SparkSession, store: str, folder: str = "landing/north/vETAB",
                          instant=CURRENT) -> DataFrame:
-    spec, recs = folder_records(_landing(spark, store), folder, instant)
+    spec, recs = folder_records(landing_store(spark, store), folder, instant)
     return recs.select("line_id", *typed_columns(spec.columns))
 
 
@@ -217,13 +215,13 @@ def typed_projection_job(spark: SparkSession, store: str, folder: str = "landing
 
 def date_to_timestamp_job(spark: SparkSession, store: str, folder: str = "landing/north/vSEJOUR",
                           instant: str = "2024-01-31 06:00:00") -> DataFrame:
-    spec, recs = folder_records(_landing(spark, store), folder, instant)
+    spec, recs = folder_records(landing_store(spark, store), folder, instant)
     typed = recs.select("line_id", *typed_columns(spec.columns))
     return typed.select("line_id", F.col("date_entree").alias("day"), date_to_timestamp(F.col("date_entree")).alias("ts"))
 
 
 def timestamp_to_date_job(spark: SparkSession, store: str) -> DataFrame:
-    files = _landing(spark, store).files
+    files = landing_store(spark, store).files
     return files.select(
         "file_id",
         timestamp_to_date(F.col("received_at")).alias("received_day"),
@@ -235,7 +233,7 @@ def iso_string_to_date_job(spark: SparkSession, store: str) -> DataFrame:
     text = F.date_format(F.col("run_date"), "yyyy-MM-dd")
     day = iso_string_to_date(F.col("text"))
     return (
-        _requests(spark, store)
+        request_table(spark, store)
         .select("request_id", text.alias("text"))
         .select("request_id", "text", day.alias("day"))
         .select("request_id", "text", "day", date_to_timestamp(F.col("day")).alias("ts"))
@@ -248,7 +246,7 @@ def ingest_table(spark: SparkSession, store: str, folder: str = "landing/north/v
                  instant: str = "2024-01-31 06:00:00", run_date: str = "2024-01-31", sep: str = DEFAULT_SEP,
                  output_root: str | None = None) -> DataFrame:
     """Load one folder into its dated snapshot and return the snapshot as written."""
-    landing = _landing(spark, store)
+    landing = landing_store(spark, store)
     spec = folder_spec(landing, folder)
     out = output_root or f"{new_workspace(spark, 'ingest')}/out/{spec.source}"
     result = load_table(spark, landing, spec, out, run_date, instant, sep)
@@ -259,7 +257,7 @@ def conversion_failure_counts(spark: SparkSession, store: str, folder: str = "la
                               instant: str = "2024-01-31 06:00:00", run_date: str = "2024-01-31",
                               output_root: str | None = None) -> DataFrame:
     """Per output column, the cells with text and those that failed conversion, counted during the write."""
-    landing = _landing(spark, store)
+    landing = landing_store(spark, store)
     spec = folder_spec(landing, folder)
     out = output_root or f"{new_workspace(spark, 'ingest')}/out/{spec.source}"
     result = load_table(spark, landing, spec, out, run_date, instant)
@@ -268,7 +266,7 @@ def conversion_failure_counts(spark: SparkSession, store: str, folder: str = "la
 
 def line_loss_breakdown(spark: SparkSession, store: str, request_id: int = 5120) -> DataFrame:
     """Per table of one request: physical, blank, malformed, filtered-out and loaded lines."""
-    landing = _landing(spark, store)
+    landing = landing_store(spark, store)
     req = request(spark, store, request_id)
     root = InputRoot.parse(req.input_root)
     r3 = known_filter(req.filter_name) == "R3"
@@ -301,7 +299,7 @@ def snapshot_write_optional(spark: SparkSession, store: str, folder: str = "land
                             instant: str = "2024-01-31 06:00:00", run_date: str = "2024-01-31",
                             output_root: str | None = None) -> DataFrame:
     """Two writes: an absent table (nothing written), then the folder's clean rows."""
-    landing = _landing(spark, store)
+    landing = landing_store(spark, store)
     spec = folder_spec(landing, folder)
     out = output_root or f"{new_workspace(spark, 'optional')}/out/opt"
     parsed = parse_lines(table_lines(landing, spec, instant))
