@@ -64,3 +64,17 @@ def test_store_catalog(spark, store):
     assert all(r.n_sidecars >= 2 for r in conflicts)
     overrides = jobs.catalog_type_overrides(spark, store)
     assert overrides.filter(F.col("type") != "long").count() == 0
+
+
+def test_conflicts_and_drift(spark):
+    sc = sidecars(spark, [
+        ("r/a/T/T.meta", "ID|Long\nNAME|String\n"),
+        ("r/a/T/T_old.meta", "ID|Long\n"),
+        ("r/b/T/T.meta", "ID|Long\nNAME|Integer\nEXTRA|String\n"),
+        ("r/c/T/T.meta", "ID|long\nNAME|STRING\n"),
+        ("r/a/U/U.meta", "A|String\n"),
+    ])
+    conflicts = [tuple(r) for r in catalog.sidecar_conflicts(sc).collect()]
+    assert conflicts == [("r", "a", "T", 2, "r/a/T/T.meta", True)]
+    drift = sorted(tuple(r) for r in catalog.schema_drift(sc, "r").collect())
+    assert drift == [("T", "b", 2, "NAME", "string", "NAME", "integer"), ("T", "b", 3, None, None, "EXTRA", "string")]
