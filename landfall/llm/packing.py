@@ -11,14 +11,15 @@ padding.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.token_ids import ID_TYPE, ChunkEncoder
+from landfall.llm.token_ids import ID_TYPE, LETTER, MARK, ChunkEncoder
 
 SEQUENCE_TOKENS = 4096
 #: The share of a sequence that a class may leave empty before its documents are cut.
@@ -26,6 +27,16 @@ EMPTY_SHARE = 1 / 32
 ROWS_PER_BATCH = 4000
 WIDTH = ID_TYPE.itemsize
 
+
+def _byte_names() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: itself if printable, else one from U+0100 on."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(0x100 + i) for i, b in enumerate(hidden)}
+
+
+BYTE_NAMES = _byte_names()
+
 PIECES = "doc_id {id}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -89,13 +100,41 @@ class SequencePacker:
             yield from self._close(taken)
 
 
-def word_encoder(tokenizer_file: str) -> ChunkEncoder:
-    """Encodes text for a tokenizer that drops white space, so that no token spans two words."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
-    from tokenizers import Tokenizer
+class WordEncoder:
+    """Encodes texts for a tokenizer that drops white space, so that no token spans two words.
+
+    Words of Latin letters go straight to the tokenizer's merge model, which is several times faster than its whole
+    chain, if a few probes show that the chain does no more to them than lower-casing and spelling out bytes.
+    """
+
+    WORDS = re.compile(f"[{LETTER}]++(?=[{MARK}])|[^ \n]+")
+    LATIN = re.compile(f"[{LETTER}]+")
+    PROBES = ("Word", "ÉTÉ", "straße", "o")
+
+    def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        parted, joined = self.whole_chain(["word", "...", "word..."])[:2], self.whole_chain(["word..."])[0]
+        self.split = self.WORDS.findall if sum(parted, []) == joined else re.compile(r"[^ \n]+").findall
+        self.direct = all(self.latin(p) == ids for p, ids in zip(self.PROBES, self.whole_chain(self.PROBES), strict=True))
+        self.encoder = ChunkEncoder(self.encode_words)
+
+    def whole_chain(self, words: Sequence[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def latin(self, word: str) -> list[int]:
+        spelled = word.lower() if word.isascii() else word.lower().encode().decode("latin-1").translate(BYTE_NAMES)
+        return [t.id for t in self.tokenizer.model.tokenize(spelled)]
+
+    def encode_words(self, words: Sequence[str]) -> Iterator[list[int]]:
+        latin = [self.direct and self.LATIN.fullmatch(w) is not None for w in words]
+        others = iter(self.whole_chain([w for w, simple in zip(words, latin, strict=True) if not simple]))
+        return (self.latin(w) if simple else next(others) for w, simple in zip(words, latin, strict=True))
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    return ChunkEncoder(lambda words: (e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)))
+    def encode(self, text: str) -> bytes:
+        return self.encoder.ids(self.split(text))
 
 
 def pack_documents(
@@ -116,14 +155,13 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = word_encoder(tokenizer_file), end_id.to_bytes(WIDTH, "little")
+        encoder, end = WordEncoder(tokenizer_file), end_id.to_bytes(WIDTH, "little")
         packer = SequencePacker(size, TaskContext.get().partitionId() << 33)
 
         def rows() -> Iterator[tuple]:
             for batch in batches:
                 for doc_id, text in zip(batch[0], batch[1], strict=True):
-                    words = (text.as_py() or "").replace("\n", " ").split(" ")
-                    yield from packer.add(doc_id.as_py(), encoder.ids(words) + end)
+                    yield from packer.add(doc_id.as_py(), encoder.encode(text.as_py() or "") + end)
             yield from packer.finish()
 
         yield from in_batches(rows(), schema)

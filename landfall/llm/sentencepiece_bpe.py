@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.token_ids import ID_TYPE, ChunkEncoder, id_lists
+from landfall.llm.token_ids import ID_TYPE, LETTER, MARK, ChunkEncoder, id_lists
 
 SPACE = "▁"
 #: The last token of an empty text, or of one that ends in a character without a piece.
@@ -29,7 +29,6 @@ TOKENS_PER_BATCH = 1_000_000
 
 #: Text falls apart before a space mark, around a line break, and between a Latin letter and a mark behind it,
 #: as long as no piece of the model reaches across one of these places.
-LETTER, MARK = "A-Za-zÀ-ɏ", r"""!-/:-@\[-`{-~"""
 CHUNKS = f"{SPACE}*[{LETTER}]++(?=[{MARK}])|\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+"
 JOINED = re.compile(f"[^{SPACE}]{SPACE}|.\n|\n.|[{LETTER}][{MARK}]", re.DOTALL)
 

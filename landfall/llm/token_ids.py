@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterable, Sequence
 import numpy as np
 import pyarrow as pa
 
+#: Latin letters (but İ, whose small form is two characters) and ASCII marks, for the brackets of a pattern.
+LETTER, MARK = "A-Za-zÀ-įı-ɏ", r"""!-/:-@\[-`{-~"""
 ID_TYPE = np.dtype("<u4")
 REMEMBERED = 500_000
 
