@@ -27,6 +27,8 @@ _HAS_CLOSING_QUOTE = r'^"(?:[^"]|"")*+"'
 
 
 def _escape(sep: str) -> str:
+    if sep == "\\t":  # a tab as written on a command line
+        sep = "\t"
     if len(sep) != 1:
         raise ValueError(f"the field separator must be one character, got {sep!r}")
     return sep if sep.isalnum() else "\\" + sep

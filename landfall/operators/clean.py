@@ -8,9 +8,7 @@ columns follow sidecar order with lower-case names. A cell that does not parse i
 
 from __future__ import annotations
 
-import functools
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,39 +48,21 @@ def typed_columns(specs: list[ColumnSpec] | tuple[ColumnSpec, ...], normalized:
     return out
 
 
-def typed_projection(df: DataFrame, specs, keep: list[str] | None = None, normalized: bool = False) -> DataFrame:
-    """Declared columns only, in sidecar order, converted and lower-cased; undeclared columns dropped."""
-    return df.select(*[col(k) for k in (keep or [])], *typed_columns(specs, normalized))
-
-
 def text_column(i: int) -> str:
     return f"__text_{i}"
 
 
-@functools.lru_cache(maxsize=2048)
-def _normalized(gateway_id: int, name: str, i: int) -> Column:
-    return normalize_text(col(name)).alias(text_column(i))
-
-
-@functools.lru_cache(maxsize=2048)
-def _typed(gateway_id: int, type_: str, date_format: str | None, i: int, out: str) -> Column:
-    spec = ColumnSpec(out, type_, date_format, 0)
-    return convert(spec, F.col(text_column(i))).cast(OUTPUT_TYPES[type_]).alias(out)
-
-
 def typed_with_text(df: DataFrame, specs, keep: list[str] | None = None) -> DataFrame:
     """Typed columns plus the normalized text behind each (``__text_i``), so that conversion failures
-    can be counted in the same pass that writes the typed values. The column expressions are reused
-    across loads (they are immutable), which keeps plan building cheap for many small tables."""
-    gw = id(SparkContext._gateway)
+    can be counted in the same pass that writes the typed values."""
     normalized = df.select(
         *[col(k) for k in (keep or [])],
-        *[_normalized(gw, s.name, i) for i, s in enumerate(specs)],
+        *[normalize_text(col(s.name)).alias(text_column(i)) for i, s in enumerate(specs)],
     )
     return normalized.select(
         *[col(k) for k in (keep or [])],
         *[F.col(text_column(i)) for i in range(len(specs))],
-        *[_typed(gw, s.type, s.date_format, i, output_name(s)) for i, s in enumerate(specs)],
+        *[convert(s, F.col(text_column(i))).cast(OUTPUT_TYPES[s.type]).alias(output_name(s)) for i, s in enumerate(specs)],
     )
 
 

@@ -27,14 +27,7 @@ from landfall.sinks.report import ReportRow, write_report
 from landfall.sinks.snapshot import as_date, latest_date, snapshot_folder, write_snapshot
 from landfall.sources.catalog import SidecarError, TableSpec, table_specs
 from landfall.sources.delimited import BLANK, DEFAULT_SEP, MALFORMED, line_status, parse_lines, records
-from landfall.sources.landing import (
-    MAX_PUSHED_FILE_IDS,
-    InputRoot,
-    Landing,
-    as_instant,
-    lines_of,
-    lines_of_ids,
-)
+from landfall.sources.landing import InputRoot, Landing, as_instant, file_ranges, lines_of
 from landfall.plans.workspace import resolve
 
 log = logging.getLogger(__name__)
@@ -51,30 +44,15 @@ def table_files(landing: Landing, spec: TableSpec, instant=None) -> DataFrame:
 
 
 def table_lines(landing: Landing, spec: TableSpec, instant=None, file_columns: list[str] | None = None,
-                file_ids: list[int] | None = None) -> DataFrame:
-    """Raw lines of the table's data files at ``instant``; ``file_ids``, when the caller already listed
-    the files, skips the listing."""
-    if file_ids is not None and not file_columns:
-        return lines_of_ids(landing, file_ids)
-    return lines_of(landing, table_files(landing, spec, instant), file_columns)
+                ranges: list[tuple[int, int]] | None = None) -> DataFrame:
+    """Raw lines of the table's data files at ``instant``; ``ranges`` of their ids if known already."""
+    return lines_of(landing, table_files(landing, spec, instant), file_columns, ranges)
 
 
-def run_file_ids(landing: Landing, specs: list[TableSpec], instant=None) -> dict[str, list[int]] | None:
-    """The data file ids of every table of a run, listed in one job; None when there are too many files
-    for literal filters (each load then joins its file list instead)."""
-    if not specs:
-        return {}
-    files = None
-    for spec in specs:
-        f = table_files(landing, spec, instant).select("file_id", "table_name")
-        files = f if files is None else files.unionByName(f)
-    rows = files.limit(MAX_PUSHED_FILE_IDS + 1).collect()
-    if len(rows) > MAX_PUSHED_FILE_IDS:
-        return None
-    ids: dict[str, list[int]] = {s.table_name: [] for s in specs}
-    for r in rows:
-        ids[r.table_name].append(r.file_id)
-    return ids
+def run_files(landing: Landing, specs: list[TableSpec], instant=None) -> DataFrame:
+    """The data files that a run over ``specs``, tables of one input root, reads at ``instant``."""
+    files = landing.data_files_at(instant).filter(F.col("table_name").isin([s.table_name for s in specs]))
+    return files.filter(InputRoot(specs[0].root, specs[0].source).contains(F.col("root"), F.col("source"))) if specs else files
 
 
 @dataclass
@@ -110,17 +88,17 @@ def load_table(
     landing: Landing,
     spec: TableSpec,
     output_root: str,
-    run_date: str | dt.date,
+    run_date: str | dt.date | None = None,
     instant=None,
     sep: str = DEFAULT_SEP,
     filter_name: str | None = None,
-    file_ids: list[int] | None = None,
+    ranges: list[tuple[int, int]] | None = None,
 ) -> LoadResult:
-    """Load one table into the snapshot of ``run_date``; an uncommitted folder of that date is replaced.
+    """Load one table into the snapshot of ``run_date`` (today when None), replacing an uncommitted one.
 
     ``filter_name`` must already be resolved (see ``known_filter``): 'R3' or None.
     """
-    parsed = parse_lines(table_lines(landing, spec, instant, file_ids=file_ids), sep)
+    parsed = parse_lines(table_lines(landing, spec, instant, ranges=ranges), sep)
     status = line_status(spec.n_columns)
     seen = Observation()
     parsed = parsed.observe(
@@ -133,7 +111,7 @@ def load_table(
     written = Observation()
     typed = typed.observe(written, F.count(F.lit(1)).alias("loaded"), *failure_metrics(spec.columns))
     out = typed.select(*[F.col(f"`{output_name(c)}`") for c in spec.columns])
-    path = write_snapshot(out, output_root, spec.table_name, run_date)
+    path = write_snapshot(out, output_root, spec.table_name, run_date or dt.date.today())
     counts, metrics = seen.get, written.get
     return LoadResult(
         table_name=spec.table_name,
@@ -146,25 +124,11 @@ def load_table(
     )
 
 
-def raw_line_counts(landing: Landing, specs: list[TableSpec], instant=None,
-                    file_ids: dict[str, list[int]] | None = None) -> dict[str, int]:
+def raw_line_counts(landing: Landing, specs: list[TableSpec], instant=None) -> dict[str, int]:
     """Physical lines of the data files of several tables, in one aggregation job."""
     if not specs:
         return {}
-    if file_ids is not None:
-        owner = {i: s.table_name for s in specs for i in file_ids[s.table_name]}
-        if not owner:
-            return {s.table_name: 0 for s in specs}
-        per_file = lines_of_ids(landing, owner).groupBy("file_id").agg(F.count("*").alias("n")).collect()
-        totals = {s.table_name: 0 for s in specs}
-        for r in per_file:
-            totals[owner[r.file_id]] += int(r.n)
-        return totals
-    files = None
-    for spec in specs:
-        f = table_files(landing, spec, instant)
-        files = f if files is None else files.unionByName(f)
-    lines = lines_of(landing, files, ["table_name"])
+    lines = lines_of(landing, run_files(landing, specs, instant), ["table_name"])
     counts = {r.table_name: int(r.n) for r in lines.groupBy("table_name").agg(F.count("*").alias("n")).collect()}
     return {s.table_name: counts.get(s.table_name, 0) for s in specs}
 
@@ -184,7 +148,7 @@ class BatchRequest:
     input_root: str
     output_root: str
     log_root: str
-    run_date: dt.date
+    run_date: dt.date = field(default_factory=dt.date.today)
     instant: dt.datetime | None = None
     tables: tuple[str, ...] | None = None
     filter_name: str | None = None
@@ -228,20 +192,21 @@ def run_batch(spark: SparkSession, landing: Landing, request: BatchRequest, base
     Spark jobs; a run with ``stop_after`` loads one table after the other.
     """
     result = BatchResult(request)
+    landing = landing.reopened()
     input_root = InputRoot.parse(request.input_root)
     output_root = resolve(base, request.output_root)
     sep = request.col_sep or DEFAULT_SEP
     filter_name = known_filter(request.filter_name)
     tables = None if request.tables is None else list(request.tables)
-    specs = table_specs(landing.catalog(), input_root, tables)
-    ids = run_file_ids(landing, specs, request.instant)
+    specs = table_specs(landing.catalog(input_root), input_root, tables)
+    ranges = file_ranges(run_files(landing, specs, request.instant)) if specs else {}
     skipped: list[TableSpec] = []
     to_load: list[TableSpec] = []
 
     def load(spec: TableSpec) -> LoadResult:
         return load_table(
             spark, landing, spec, output_root, request.run_date, request.instant, sep, filter_name,
-            None if ids is None else ids[spec.table_name],
+            ranges.get(spec.table_name, []),
         )
 
     for i, spec in enumerate(specs):
@@ -262,7 +227,7 @@ def run_batch(spark: SparkSession, landing: Landing, request: BatchRequest, base
         with ThreadPoolExecutor(max_workers=min(parallel_loads, len(to_load))) as pool:
             for spec, res in zip(to_load, pool.map(load, to_load)):
                 result.loads[spec.table_name] = res
-    raw = raw_line_counts(landing, skipped, request.instant, ids)
+    raw = raw_line_counts(landing, skipped, request.instant)
     for spec in specs:
         load = result.loads.get(spec.table_name)
         newest = latest_date(spark, output_root, spec.table_name)

@@ -16,7 +16,7 @@ from landfall.functions.parse import parse_date, parse_double, parse_long
 from landfall.functions.text import blank_to_null, normalize_text, trim_text
 from landfall.operators import audits
 from landfall.operators.clean import FAILURE_SCHEMA, normalize_columns, output_name, typed_columns
-from landfall.operators.filters import filter_line_type, filter_named, known_filter
+from landfall.operators.filters import R3, filter_line_type, known_filter, line_type_is_x
 from landfall.plans.ingest import BatchRequest, clean_table, load_table, table_lines
 from landfall.plans.workspace import new_workspace
 from landfall.sinks import fs, snapshot
@@ -49,7 +49,7 @@ def request(spark: SparkSession, store: str, request_id: int) -> BatchRequest:
 def folder_spec(landing: Landing, folder: str) -> catalog.TableSpec:
     """The table spec of one folder 'root/source/table' (or 'root/*/table' for all sources)."""
     base, table = folder.rstrip("/").rsplit("/", 1)
-    specs = catalog.table_specs(landing.catalog(), InputRoot.parse(base), [table])
+    specs = catalog.table_specs(landing.catalog(InputRoot.parse(base)), InputRoot.parse(base), [table])
     if not specs:
         raise FileNotFoundError(f"no sidecar for folder {folder}")
     return specs[0]
@@ -129,17 +129,18 @@ def csv_drop_malformed(spark: SparkSession, store: str, instant=CURRENT) -> Data
 
 def file_loss_breakdown(spark: SparkSession, store: str, instant=CURRENT) -> DataFrame:
     landing, folders, lines = _landing_classified(spark, store, instant)
-    files = landing.data_files_at(instant).join(F.broadcast(folders.select("root", "source", "table_name")),
+    files = landing.data_files_at(instant).join(folders.select("root", "source", "table_name"),
                                                 ["root", "source", "table_name"], "left_semi")
     return audits.file_breakdown(lines, files)
 
 
 def malformed_lines(spark: SparkSession, store: str, instant=CURRENT, output: str | None = None) -> DataFrame:
-    """Quarantine malformed lines into a Parquet table partitioned by source and table, and return it."""
+    """Quarantine malformed lines in a table by source and table beside the snapshots of ``output``; return it."""
     _, _, lines = _landing_classified(spark, store, instant)
-    out = output or f"{new_workspace(spark, 'quarantine')}/out/_malformed"
-    audits.malformed_lines(lines).write.mode("overwrite").partitionBy("source", "table_name").parquet(out)
-    back = spark.read.parquet(out)
+    out = f"{output or new_workspace(spark, 'quarantine') + '/out'}/_malformed"
+    found = audits.malformed_lines(lines)
+    found.write.mode("overwrite").partitionBy("source", "table_name").parquet(out)
+    back = spark.read.schema(found.schema).parquet(out)  # else a source named 007 would come back as a number
     return back.select("line_id", "source", "table_name", "file_name", "line_no", "n_fields", "expected", "line")
 
 
@@ -163,12 +164,11 @@ def filter_line_type_job(spark: SparkSession, store: str, folder: str = "landing
 
 def filter_named_job(spark: SparkSession, store: str, folder: str = "landing/south/vMEDIC", instant=CURRENT,
                      names: tuple[str | None, ...] = (None, "R3", "r3", "R4")) -> DataFrame:
+    """The lines each filter keeps, from one scan: every record goes to the names whose filter it passes."""
     _, recs = folder_records(landing_store(spark, store), folder, instant)
-    out = None
-    for name in names:
-        kept = filter_named(recs, name).select(F.lit(name or "none").alias("filter_name"), "line_id")
-        out = kept if out is None else out.unionByName(kept)
-    return out
+    passes = line_type_is_x(F.col("LINE_TYPE"))
+    kept_by = [F.when(passes if known_filter(n) == R3 else F.lit(True), F.lit(n or "none")) for n in names]
+    return recs.select(F.explode(F.array_compact(F.array(*kept_by))).alias("filter_name"), "line_id")
 
 
 def normalize_columns_job(spark: SparkSession, store: str, folder: str = "landing/north/vSEJOUR",
@@ -269,13 +269,15 @@ def line_loss_breakdown(spark: SparkSession, store: str, request_id: int = 5120)
     landing = landing_store(spark, store)
     req = request(spark, store, request_id)
     root = InputRoot.parse(req.input_root)
-    r3 = known_filter(req.filter_name) == "R3"
+    r3 = known_filter(req.filter_name) == R3
     parts = []
-    for spec in catalog.table_specs(landing.catalog(), root, None if req.tables is None else list(req.tables)):
+    for spec in catalog.table_specs(landing.catalog(root), root, None if req.tables is None else list(req.tables)):
         parsed = parse_lines(table_lines(landing, spec, req.instant), req.col_sep or DEFAULT_SEP)
         status = line_status(spec.n_columns)
         kept = status == KEPT
-        if r3 and "LINE_TYPE" in spec.names:
+        if r3:
+            if "LINE_TYPE" not in spec.names:
+                raise ValueError(f"filter {R3} needs a LINE_TYPE column; the table has {spec.names}")
             pos = spec.names.index("LINE_TYPE")
             passes = kept & F.coalesce(field_value(F.get(F.col("tokens"), pos)) == "X", F.lit(False))
         else:

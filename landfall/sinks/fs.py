@@ -37,15 +37,7 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the files directly in ``path`` (empty when it does not exist)."""
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """The fully qualified form of ``path`` (scheme included)."""
-    fs, p = _fs_path(spark, path)
-    return str(fs.makeQualified(p))
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders matching ``pattern`` that hold a commit marker, in one listing."""
+    fs, p = _fs_path(spark, f"{pattern}/{COMMIT_MARKER}")
+    return sorted(s.getPath().getParent().getName() for s in fs.globStatus(p) or [])

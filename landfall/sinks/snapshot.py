@@ -17,6 +17,8 @@ DATE_FOLDER = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
 
 def as_date(value: str | dt.date) -> dt.date:
+    if isinstance(value, dt.datetime):
+        return value.date()
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
@@ -51,13 +53,8 @@ def write_snapshot_optional(df: DataFrame | None, output_root: str, table_name:
 
 def committed_dates(spark: SparkSession, output_root: str, table_name: str) -> list[dt.date]:
     """Dates of the committed, validly named snapshot folders of a table, ascending."""
-    base = f"{output_root.rstrip('/')}/{table_name}"
-    dates = []
-    for name in fs.list_folders(spark, base):
-        d = folder_date(name)
-        if d is not None and fs.is_committed(spark, f"{base}/{name}"):
-            dates.append(d)
-    return sorted(dates)
+    found = fs.committed_folders(spark, f"{output_root.rstrip('/')}/{table_name}/*")
+    return sorted(d for d in map(folder_date, found) if d is not None)
 
 
 class NoSnapshotError(FileNotFoundError):

@@ -9,9 +9,7 @@ is computed from the whole line.
 
 from __future__ import annotations
 
-import functools
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,15 +71,9 @@ def line_status(n_columns: Column | int) -> Column:
     return F.when(F.col("blank"), F.lit(BLANK)).when(F.col("n_fields") != n, F.lit(MALFORMED)).otherwise(F.lit(KEPT))
 
 
-@functools.lru_cache(maxsize=512)
-def _field_at(gateway_id: int, i: int) -> Column:
-    return field_value(F.get(F.col("tokens"), i))
-
-
 def field_at(i: int) -> Column:
-    """The value of field ``i`` (0-based) of parsed line tokens. Expressions are immutable, so the
-    same one is reused by every load instead of being rebuilt column by column."""
-    return _field_at(id(SparkContext._gateway), i)
+    """The value of field ``i`` (0-based) of parsed line tokens."""
+    return field_value(F.get(F.col("tokens"), i))
 
 
 def field_columns(names: list[str]) -> list[Column]:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,10 +31,8 @@ SIDECAR_SUFFIX = ".meta"
 ALL_SOURCES = "*"
 ALL_LABEL = "all"
 
-# Largest number of file ids turned into a literal IN-list that Parquet can use to prune row groups.
-MAX_PUSHED_FILE_IDS = 10_000
-# Largest file list joined to the lines by broadcast; beyond it the join shuffles (AQE handles skew).
-MAX_BROADCAST_FILES = 2_000_000
+# A list of files is summed up in so many ranges of file ids, which Parquet can check against its row groups.
+FILE_RANGES = 64
 
 
 @dataclass(frozen=True)
@@ -72,15 +71,20 @@ class Landing:
     sidecars: DataFrame
     files: DataFrame
     lines: DataFrame
-    _catalog: object = field(default=None, repr=False, compare=False)
+    opener: Callable[[], "Landing"] | None = field(default=None, repr=False, compare=False)
 
-    def catalog(self):
-        """The sidecar catalog, collected on first use (schema metadata, not data)."""
-        if self._catalog is None:
-            from landfall.sources.catalog import SidecarCatalog
+    def reopened(self) -> "Landing":
+        """The same store as it is now. Spark lists the files behind a table once, when it is opened."""
+        return self.opener() if self.opener else self
 
-            self._catalog = SidecarCatalog.collect(self.sidecars)
-        return self._catalog
+    def catalog(self, input_root: InputRoot | None = None):
+        """The columns of the sidecars under ``input_root`` (all when None), read now and collected."""
+        from landfall.sources.catalog import SidecarCatalog
+
+        used = self.sidecars
+        if input_root is not None:
+            used = used.filter(input_root.contains(F.col("root"), F.col("source")))
+        return SidecarCatalog.collect(used)
 
     @classmethod
     def from_store(cls, spark: SparkSession, path: str) -> "Landing":
@@ -94,6 +98,7 @@ class Landing:
                 "file_id", "root", "source", "table_name", "file_name", "received_at", "removed_at"
             ),
             lines=read("data_lines").select("line_id", "file_id", "line_no", "line"),
+            opener=lambda: cls.from_store(spark, path),
         )
 
     @classmethod
@@ -141,7 +146,7 @@ class Landing:
             F.lit(None).cast("bigint").alias("line_no"),
             F.col("value").alias("line"),
         )
-        return cls(sidecars=sidecars, files=files, lines=lines)
+        return cls(sidecars=sidecars, files=files, lines=lines, opener=lambda: cls.from_folders(spark, base))
 
     def files_at(self, instant: str | dt.datetime | None = None) -> DataFrame:
         """Data files present at ``instant`` (all files never removed when it is None)."""
@@ -162,28 +167,36 @@ def is_data_file(file_name: Column) -> Column:
     return file_name.endswith(DATA_FILE_SUFFIX)
 
 
-def lines_of_ids(landing: Landing, file_ids) -> DataFrame:
-    """The raw lines of a short, known list of files, as a filter Parquet can push into its scan."""
-    return landing.lines.filter(F.col("file_id").isin(sorted(set(file_ids))))
-
+def file_ranges(files: DataFrame, by: str = "table_name") -> dict[str, list[tuple[int, int]]]:
+    """For each value of ``by``, at most ``FILE_RANGES`` ranges that hold all its file ids.
 
-def lines_of(landing: Landing, files: DataFrame, file_columns: list[str] | None = None) -> DataFrame:
+    However many files there are, this is a short summary; where ids lie far apart, the gaps stay out.
+    """
+    ids = files.select(F.col(by).alias("key"), "file_id")
+    spans = ids.groupBy("key").agg(F.min("file_id").alias("low"), F.max("file_id").alias("high"))
+    offset, width = (F.col(c).cast("double") - F.col("low").cast("double") for c in ("file_id", "high"))
+    ranges = (
+        ids.join(spans, "key").groupBy("key", F.floor(offset * FILE_RANGES / (width + 1)).alias("part"))
+        .agg(F.min("file_id").alias("first"), F.max("file_id").alias("last"))
+    )
+    found: dict[str, list[tuple[int, int]]] = {}
+    for r in ranges.collect():
+        found.setdefault(r.key, []).append((r["first"], r["last"]))
+    return {key: sorted(parts) for key, parts in found.items()}
+
+
+def lines_of(landing: Landing, files: DataFrame, file_columns: list[str] | None = None,
+             ranges: list[tuple[int, int]] | None = None) -> DataFrame:
     """The raw lines of the given files, optionally carrying file columns (source, file_name, ...).
 
-    The file list is a small table; one bounded collect decides the plan. A short list becomes a literal
-    IN filter pushed into the Parquet scan of the lines (row groups of other files are skipped) and a
-    broadcast of the file columns; a longer one is joined, by broadcast while it fits, else by a shuffle
-    join in which adaptive execution splits the partitions of very large files.
+    Ranges of file ids are pushed into the scan of the lines, so that row groups without any of the files are
+    skipped, and a join with ``files`` keeps exactly theirs. Pass ``ranges`` where they are known already.
     """
+    if ranges is None:
+        ranges = [r for parts in file_ranges(files).values() for r in parts]
+    inside = F.lit(False)
+    for first, last in ranges:
+        inside = inside | F.col("file_id").between(first, last)
     file_columns = [c for c in (file_columns or []) if c != "file_id"]
     side = files.select("file_id", *file_columns)
-    head = side.limit(MAX_PUSHED_FILE_IDS + 1).collect()
-    lines = landing.lines
-    if len(head) <= MAX_PUSHED_FILE_IDS:
-        lines = lines.filter(F.col("file_id").isin(sorted({r.file_id for r in head})))
-        if not file_columns:
-            return lines
-        return lines.join(F.broadcast(side), "file_id")
-    if files.count() <= MAX_BROADCAST_FILES:
-        side = F.broadcast(side)
-    return lines.join(side, "file_id", "inner" if file_columns else "left_semi")
+    return landing.lines.filter(inside).join(side, "file_id", "inner" if file_columns else "left_semi")

@@ -2,8 +2,8 @@
 
 The stream is an append-only Parquet log with one row per landed data file (the ``data_files`` columns).
 Spark's file source remembers which log files it has read in the query's checkpoint, so each arrival is
-processed once even across restarts. For every micro-batch, ``foreachBatch`` reads the lines of just the
-arrived files from the landing store (pushed down by file id, or joined when a batch holds many files),
+processed once even across restarts. A file's lines must be in the landing store before its arrival is logged;
+every micro-batch opens the store anew and so sees them. ``foreachBatch`` reads the lines of just the arrived files,
 runs the same scan, cleaning and audit transforms as the batch jobs, and writes the result under
 ``batch_id=<n>`` with overwrite: a micro-batch replayed after a failure replaces its own output instead
 of duplicating it. Removing a file later does not retract anything.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.operators import audits
-from landfall.operators.clean import failure_metrics, failure_rows, output_name
+from landfall.operators.clean import failure_metrics, output_name
 from landfall.plans.ingest import clean_table
 from landfall.sources.catalog import TableSpec
 from landfall.sources.delimited import DEFAULT_SEP, line_status, parse_lines
@@ -75,7 +75,7 @@ def ingest_handler(landing: Landing, spec: TableSpec, output: str, sep: str = DE
         folder = folder & (F.col("source") == spec.source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = lines_of(landing, _data_files(batch, folder), ["file_name"])
+        lines = lines_of(landing.reopened(), _data_files(batch, folder), ["file_name"])
         typed = clean_table(parse_lines(lines, sep), spec, keep=["file_name"])
         _write_batch(typed.select("file_name", *[F.col(f"`{output_name(c)}`") for c in spec.columns]), output, batch_id)
 
@@ -87,7 +87,7 @@ def raw_count_handler(landing: Landing, output: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = _data_files(batch).select("file_id", "root", "source", "table_name")
-        per_file = lines_of(landing, files).groupBy("file_id").agg(F.count("*").alias("n"))
+        per_file = lines_of(landing.reopened(), files).groupBy("file_id").agg(F.count("*").alias("n"))
         partial = (
             files.join(per_file, "file_id", "left")
             .groupBy("root", "source", "table_name")
@@ -114,10 +114,10 @@ def quarantine_handler(landing: Landing, output: str, roots: list[str], sep: str
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = _data_files(batch).join(
-            F.broadcast(folders.select("root", "source", "table_name", "n_columns", "names", "date_columns")),
+            folders.select("root", "source", "table_name", "n_columns", "names", "date_columns"),
             ["root", "source", "table_name"],
         )
-        lines = lines_of(landing, files, ["source", "table_name", "file_name", "n_columns", "names", "date_columns"])
+        lines = lines_of(landing.reopened(), files, ["source", "table_name", "file_name", "n_columns", "names", "date_columns"])
         parsed = parse_lines(lines, sep, sep_by_source).withColumn("status", line_status(F.col("n_columns")))
         _write_batch(audits.malformed_lines(parsed), output, batch_id)
 
@@ -131,7 +131,7 @@ def failure_count_handler(landing: Landing, spec: TableSpec, output: str, sep: s
         folder = folder & (F.col("source") == spec.source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = lines_of(landing, _data_files(batch, folder))
+        lines = lines_of(landing.reopened(), _data_files(batch, folder))
         typed = clean_table(parse_lines(lines, sep), spec)
         metrics = typed.agg(*failure_metrics(spec.columns))
         cols = []
@@ -159,7 +159,6 @@ __all__ = [
     "arrivals",
     "failure_count_handler",
     "failure_count_totals",
-    "failure_rows",
     "ingest_handler",
     "quarantine_handler",
     "raw_count_handler",

@@ -5,7 +5,7 @@ import datetime as dt
 from landfall.plans import jobs
 from landfall.plans.ingest import clean_table, table_lines
 from landfall.sources.delimited import parse_lines
-from landfall.sources.landing import Landing
+from landfall.sources.landing import FILE_RANGES, Landing, file_ranges
 
 
 def plan_text(df) -> str:
@@ -17,9 +17,23 @@ def test_table_load_plan(spark, store):
     spec = jobs.folder_spec(landing, "landing/north/vSEJOUR")
     typed = clean_table(parse_lines(table_lines(landing, spec, dt.datetime(2024, 7, 1))), spec, "R3")
     plan = plan_text(typed)
-    assert "Exchange" not in plan
+    assert "Exchange hashpartitioning" not in plan and "Exchange SinglePartition" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert plan.count("regexp_extract_all") == 1
-    assert "PushedFilters: [IsNotNull(file_id), In(file_id" in plan or "PushedFilters: [In(file_id" in plan
+    assert "GreaterThanOrEqual(file_id" in plan.split("PushedFilters: ", 1)[1]
     # Only the columns the load needs are read from the lines table.
     assert "ReadSchema: struct<file_id:bigint,line:string>" in plan
+
+
+def test_ranges_leave_out_other_files(spark):
+    # Two groups of made-up file ids with a wide gap, however many files each holds.
+    files = spark.range(1000).selectExpr("IF(id < 500, id, id + 1000000) AS file_id", "'t' AS table_name")
+    ranges = file_ranges(files)["t"]
+    assert len(ranges) <= FILE_RANGES
+    assert not any(first <= 500_000 <= last for first, last in ranges)
+    assert all(any(first <= f <= last for first, last in ranges) for f in (0, 250, 499, 1_000_500, 1_000_999))
+
+
+def test_named_filters_share_one_scan(spark, store):
+    df = jobs.filter_named_job(spark, store)
+    assert plan_text(df).count("data_lines.parquet") == 1
