@@ -71,7 +71,8 @@ class ToxicityModel(NamedTuple):
                 for f in features:
                     found[f] = found.get(f, 0) + 1
             total = sum(self.weights[f] * float(weight(np.float64(n), len(words))) for f, n in sorted(found.items()))
-            return float(1 / (1 + np.exp(-np.clip(total + self.bias, -500, 500))))
+            odds = total + self.bias
+            return 0.0 if odds < -500 else float(1 / (1 + np.exp(-odds)))
 
         return score
 
