@@ -205,7 +205,7 @@ def near_copies(
     roots = connected_components(fingerprint_links(prints, max_bits)).withColumnRenamed("node", "print")
     first = prints.groupBy("print").agg(F.min("doc_id").alias("first_id")).join(roots, "print", "left")
     first = stored(first.withColumn("root", F.coalesce("root", "print")), "fingerprint-roots")
-    smallest = first.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    smallest = stored(first.groupBy("root").agg(F.min("first_id").alias("component_id")), "group-ids")
     groups = stored(first.join(smallest, "root").select("print", "component_id"), "fingerprint-groups")
     return prints.join(groups, "print").select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"

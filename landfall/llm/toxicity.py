@@ -82,18 +82,19 @@ def fit(toxic: list[bytes], unlabelled: list[bytes], prior: float) -> ToxicityMo
     if not toxic or not unlabelled:
         return ToxicityModel({}, -np.inf)
     texts = [np.frombuffer(t, "<u4") for t in (*toxic, *unlabelled)]
-    sizes = np.array([len(t) // 2 for t in texts])
-    text = np.repeat(np.arange(len(texts)), sizes)
-    feature = np.concatenate([t[1 : 1 + n] for t, n in zip(texts, sizes, strict=True)])
-    count = np.concatenate([t[1 + n :] for t, n in zip(texts, sizes, strict=True)])
     is_toxic = np.arange(len(texts)) < len(toxic)
-
-    inside = np.bincount(feature[is_toxic[text]], minlength=FEATURES)
-    outside = np.bincount(feature[~is_toxic[text]], minlength=FEATURES)
-    lift = inside / len(toxic) * len(unlabelled) / (outside + 1)
-    used = ((inside >= LEAST_TEXTS) & (lift >= LEAST_LIFT))[feature]
-    text, chosen = text[used], feature[used]
-    value = weight(count[used], np.array([t[0] for t in texts], np.int64)[text])
+    with_feature = np.zeros((2, FEATURES), np.int64)
+    for kind, text in zip(is_toxic.astype(int), texts, strict=True):
+        with_feature[kind, text[1 : 1 + len(text) // 2]] += 1
+    lift = with_feature[1] / len(toxic) * len(unlabelled) / (with_feature[0] + 1)
+    used = (with_feature[1] >= LEAST_TEXTS) & (lift >= LEAST_LIFT)
+
+    entries = []
+    for number, packed in enumerate(texts):
+        features, counts = packed[1:].reshape(2, -1)
+        kept = used[features]
+        entries.append((np.full(kept.sum(), number), features[kept], weight(counts[kept], int(packed[0]))))
+    text, chosen, value = map(np.concatenate, zip(*entries, strict=True))
     names, column = np.unique(chosen, return_inverse=True)
 
     weights, mean, spread = np.zeros(len(names) + 1), np.zeros(len(names) + 1), np.zeros(len(names) + 1)
