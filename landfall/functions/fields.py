@@ -26,17 +26,19 @@ _CLOSED_QUOTED = r'^"(?:[^"]|"")*+"\z'
 _HAS_CLOSING_QUOTE = r'^"(?:[^"]|"")*+"'
 
 
-def _escape(sep: str) -> str:
-    if sep == "\\t":  # a tab as written on a command line
-        sep = "\t"
+def separator(sep: str) -> str:
+    """The separator character that ``sep`` stands for: itself, or a tab for the two characters ``\\t``."""
+    if sep == "\\t":
+        return "\t"
     if len(sep) != 1:
         raise ValueError(f"the field separator must be one character, got {sep!r}")
-    return sep if sep.isalnum() else "\\" + sep
+    return sep
 
 
 def field_pattern(sep: str) -> str:
     """The Java regular expression whose group 1 is one raw field followed by ``sep``."""
-    s = _escape(sep)
+    s = separator(sep)
+    s = s if s.isalnum() else "\\" + s
     quoted = f'"(?:[^"]|"")*+"[^{s}]*+'
     open_quote = f'"(?s:.*)(?={s}\\z)'
     plain = f"[^{s}]*+"
@@ -55,7 +57,7 @@ def is_blank_line(line: Column) -> Column:
 
 def field_tokens(line: Column, sep: str) -> Column:
     """Array of the raw fields of a line (line end already stripped), quotes still in place."""
-    return F.regexp_extract_all(F.concat(line, F.lit(sep)), F.lit(field_pattern(sep)), 1)
+    return F.regexp_extract_all(F.concat(line, F.lit(separator(sep))), F.lit(field_pattern(sep)), 1)
 
 
 def field_value(token: Column) -> Column:

@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 
 from landfall.operators.clean import failure_metrics, failure_rows, output_name, typed_with_text
 from landfall.operators.filters import R3, filter_line_type, known_filter
-from landfall.sinks import fs
 from landfall.sinks.report import ReportRow, write_report
-from landfall.sinks.snapshot import as_date, latest_date, snapshot_folder, write_snapshot
+from landfall.sinks.snapshot import as_date, committed_snapshots, count_rows, snapshot_folder, write_snapshot
 from landfall.sources.catalog import SidecarError, TableSpec, table_specs
 from landfall.sources.delimited import BLANK, DEFAULT_SEP, MALFORMED, line_status, parse_lines, records
 from landfall.sources.landing import InputRoot, Landing, as_instant, file_ranges, lines_of
@@ -133,14 +132,6 @@ def raw_line_counts(landing: Landing, specs: list[TableSpec], instant=None) -> d
     return {s.table_name: counts.get(s.table_name, 0) for s in specs}
 
 
-def snapshot_rows(spark: SparkSession, output_root: str, table_name: str) -> int:
-    """Rows of the latest committed snapshot (0 when there is none)."""
-    d = latest_date(spark, output_root, table_name)
-    if d is None:
-        return 0
-    return spark.read.parquet(snapshot_folder(output_root, table_name, d)).count()
-
-
 @dataclass(frozen=True)
 class BatchRequest:
     """One batch invocation. Relative roots resolve under the ``base`` given to ``run_batch``."""
@@ -192,26 +183,27 @@ def run_batch(spark: SparkSession, landing: Landing, request: BatchRequest, base
     Spark jobs; a run with ``stop_after`` loads one table after the other.
     """
     result = BatchResult(request)
-    landing = landing.reopened()
     input_root = InputRoot.parse(request.input_root)
+    landing = landing.reopened(input_root)
     output_root = resolve(base, request.output_root)
     sep = request.col_sep or DEFAULT_SEP
     filter_name = known_filter(request.filter_name)
     tables = None if request.tables is None else list(request.tables)
     specs = table_specs(landing.catalog(input_root), input_root, tables)
     ranges = file_ranges(run_files(landing, specs, request.instant)) if specs else {}
+    run_date = as_date(request.run_date)
+    committed = committed_snapshots(spark, output_root)
     skipped: list[TableSpec] = []
     to_load: list[TableSpec] = []
 
     def load(spec: TableSpec) -> LoadResult:
         return load_table(
-            spark, landing, spec, output_root, request.run_date, request.instant, sep, filter_name,
+            spark, landing, spec, output_root, run_date, request.instant, sep, filter_name,
             ranges.get(spec.table_name, []),
         )
 
     for i, spec in enumerate(specs):
-        folder = snapshot_folder(output_root, spec.table_name, request.run_date)
-        action = SKIP if fs.is_committed(spark, folder) else LOAD
+        action = SKIP if run_date in committed.get(spec.table_name, []) else LOAD
         result.decisions.append((spec.table_name, action))
         if request.stop_after is not None and i >= request.stop_after:
             log.warning("run %s stopped after %d tables", request.request_id, request.stop_after)
@@ -228,15 +220,17 @@ def run_batch(spark: SparkSession, landing: Landing, request: BatchRequest, base
             for spec, res in zip(to_load, pool.map(load, to_load)):
                 result.loads[spec.table_name] = res
     raw = raw_line_counts(landing, skipped, request.instant)
+    # After the run, a table's latest snapshot is either the one just loaded or one that stood there before.
+    older = {
+        name: snapshot_folder(output_root, name, dates[-1])
+        for name, dates in committed.items() if name not in result.loads or dates[-1] > run_date
+    }
+    stored = count_rows(spark, [older[s.table_name] for s in specs if s.table_name in older])
     for spec in specs:
-        load = result.loads.get(spec.table_name)
-        newest = latest_date(spark, output_root, spec.table_name)
-        if load is not None and newest == request.run_date:
-            parquet = load.loaded
-        else:
-            parquet = snapshot_rows(spark, output_root, spec.table_name)
-        csv = load.lines if load is not None else raw[spec.table_name]
-        result.report.append(ReportRow(spec.table_name, parquet, csv))
+        name, load = spec.table_name, result.loads.get(spec.table_name)
+        parquet = stored[older[name]] if name in older else load.loaded
+        csv = load.lines if load is not None else raw[name]
+        result.report.append(ReportRow(name, parquet, csv))
     result.report_path = write_report(
         spark, result.report, resolve(base, request.log_root), request.run_date, input_root.label
     )

@@ -17,12 +17,12 @@ from landfall.functions.text import blank_to_null, normalize_text, trim_text
 from landfall.operators import audits
 from landfall.operators.clean import FAILURE_SCHEMA, normalize_columns, output_name, typed_columns
 from landfall.operators.filters import R3, filter_line_type, known_filter, line_type_is_x
-from landfall.plans.ingest import BatchRequest, clean_table, load_table, table_lines
+from landfall.plans.ingest import BatchRequest, clean_table, load_table, run_files, table_lines
 from landfall.plans.workspace import new_workspace
 from landfall.sinks import fs, snapshot
 from landfall.sources import catalog
 from landfall.sources.delimited import BLANK, DEFAULT_SEP, KEPT, MALFORMED, col, line_status, parse_lines, records
-from landfall.sources.landing import InputRoot, Landing, is_data_file
+from landfall.sources.landing import InputRoot, Landing, is_data_file, lines_of
 
 # The folder state most jobs read: every file received and not removed by then.
 CURRENT = "2024-07-01 00:00:00"
@@ -154,6 +154,17 @@ def lenient_date_audit(spark: SparkSession, store: str, instant=CURRENT) -> Data
     return audits.lenient_dates(lines)
 
 
+def column_type_fit(spark: SparkSession, store: str, instant=CURRENT) -> DataFrame:
+    """How many cells of each column would load as each type: shows which sidecar declares a wrong one."""
+    landing, folders, lines = _landing_classified(spark, store, instant)
+    return audits.type_fit(lines, folders, catalog.column_specs(landing.sidecars))
+
+
+def resent_lines(spark: SparkSession, store: str, instant=CURRENT) -> DataFrame:
+    """Files that repeat lines of earlier files of their folder; a load would keep every copy."""
+    return audits.resent_lines(landing_store(spark, store), instant)
+
+
 # ---- filters and cleaning on one folder -------------------------------------------------------------
 
 def filter_line_type_job(spark: SparkSession, store: str, folder: str = "landing/south/vSEJOUR",
@@ -265,36 +276,30 @@ def conversion_failure_counts(spark: SparkSession, store: str, folder: str = "la
 
 
 def line_loss_breakdown(spark: SparkSession, store: str, request_id: int = 5120) -> DataFrame:
-    """Per table of one request: physical, blank, malformed, filtered-out and loaded lines."""
+    """Per table of one request: physical, blank, malformed, filtered-out and loaded lines, from one scan."""
     landing = landing_store(spark, store)
     req = request(spark, store, request_id)
     root = InputRoot.parse(req.input_root)
-    r3 = known_filter(req.filter_name) == R3
-    parts = []
-    for spec in catalog.table_specs(landing.catalog(root), root, None if req.tables is None else list(req.tables)):
-        parsed = parse_lines(table_lines(landing, spec, req.instant), req.col_sep or DEFAULT_SEP)
-        status = line_status(spec.n_columns)
-        kept = status == KEPT
-        if r3:
-            if "LINE_TYPE" not in spec.names:
-                raise ValueError(f"filter {R3} needs a LINE_TYPE column; the table has {spec.names}")
-            pos = spec.names.index("LINE_TYPE")
-            passes = kept & F.coalesce(field_value(F.get(F.col("tokens"), pos)) == "X", F.lit(False))
-        else:
-            passes = kept
-        parts.append(
-            parsed.agg(
-                F.count("*").alias("lines"),
-                F.count_if(status == BLANK).alias("blank"),
-                F.count_if(status == MALFORMED).alias("malformed"),
-                F.count_if(kept & ~passes).alias("filtered"),
-                F.count_if(passes).alias("loaded"),
-            ).select(F.lit(spec.table_name).alias("table_name"), "*")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    specs = catalog.table_specs(landing.catalog(root), root, None if req.tables is None else list(req.tables))
+    filtered = known_filter(req.filter_name) == R3
+    for spec in specs:
+        if filtered and "LINE_TYPE" not in spec.names:
+            raise ValueError(f"filter {R3} needs a LINE_TYPE column; the table has {spec.names}")
+    tables = spark.createDataFrame(
+        [(s.table_name, s.n_columns, s.names.index("LINE_TYPE") if filtered else None) for s in specs],
+        "table_name string, n_columns int, line_type_at int",
+    )
+    lines = lines_of(landing, run_files(landing, specs, req.instant).join(tables, "table_name"), tables.columns)
+    parsed = parse_lines(lines, req.col_sep or DEFAULT_SEP)
+    status = line_status(F.col("n_columns"))
+    line_type = field_value(F.get(F.col("tokens"), F.col("line_type_at")))
+    passes = F.col("line_type_at").isNull() | F.coalesce(line_type_is_x(line_type), F.lit(False))
+    counts = {
+        "lines": F.count("*"), "blank": F.count_if(status == BLANK), "malformed": F.count_if(status == MALFORMED),
+        "filtered": F.count_if((status == KEPT) & ~passes), "loaded": F.count_if((status == KEPT) & passes),
+    }
+    per_table = parsed.groupBy("table_name").agg(*(c.alias(name) for name, c in counts.items()))
+    return tables.select("table_name").join(per_table, "table_name", "left").fillna(0, list(counts))
 
 
 def snapshot_write_optional(spark: SparkSession, store: str, folder: str = "landing/north/vSEJOUR",

@@ -107,3 +107,21 @@ RUN_DATE_TEXT_SQL = """
 SELECT request_id, strftime(run_date, '%Y-%m-%d') AS text, run_date AS day, CAST(run_date AS TIMESTAMP) AS ts
 FROM run_requests
 """
+
+#: Files that repeat lines of earlier files of their folder, current files.
+RESENT_LINES_SQL = r"""
+WITH files AS (
+  SELECT * FROM data_files
+  WHERE received_at <= TIMESTAMP '2024-07-01' AND (removed_at IS NULL OR removed_at > TIMESTAMP '2024-07-01')
+    AND ends_with(file_name, '.csv')
+), texts AS (
+  SELECT f.*, regexp_replace(line, '\r$', '') AS text FROM files f JOIN data_lines USING (file_id)
+  WHERE NOT regexp_full_match(line, '[\x00-\x20]*')
+), marked AS (
+  SELECT file_id, (received_at, file_id) > min((received_at, file_id)) OVER (PARTITION BY root, source, table_name, text) AS again
+  FROM texts
+), counts AS (SELECT file_id, count(*) AS lines, count(*) FILTER (again) AS seen_before FROM marked GROUP BY file_id)
+SELECT file_id, root, source, table_name, file_name, coalesce(lines, 0), coalesce(seen_before, 0),
+       coalesce(lines > 0 AND seen_before = lines, false)
+FROM files LEFT JOIN counts USING (file_id)
+"""

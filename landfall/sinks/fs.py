@@ -37,7 +37,21 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """Names of the folders matching ``pattern`` that hold a commit marker, in one listing."""
-    fs, p = _fs_path(spark, f"{pattern}/{COMMIT_MARKER}")
-    return sorted(s.getPath().getParent().getName() for s in fs.globStatus(p) or [])
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as Spark names the files that it reads."""
+    fs, p = _fs_path(spark, path)
+    return str(fs.makeQualified(p))
+
+
+def table_folders(spark: SparkSession, output_root: str) -> list[tuple[str, str]]:
+    """Every folder of every table under ``output_root``, as table and folder name, in one listing."""
+    fs, p = _fs_path(spark, f"{output_root.rstrip('/')}/*/*")
+    paths = [s.getPath() for s in fs.globStatus(p) or [] if s.isDirectory()]
+    return sorted((path.getParent().getName(), path.getName()) for path in paths)
+
+
+def committed_folders(spark: SparkSession, output_root: str, table_name: str = "*") -> list[tuple[str, str]]:
+    """Those folders of ``table_folders`` that hold a commit marker, in one listing."""
+    fs, p = _fs_path(spark, f"{output_root.rstrip('/')}/{table_name}/*/{COMMIT_MARKER}")
+    folders = [s.getPath().getParent() for s in fs.globStatus(p) or []]
+    return sorted((folder.getParent().getName(), folder.getName()) for folder in folders)

@@ -8,8 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.sinks import fs
 
@@ -51,10 +54,29 @@ def write_snapshot_optional(df: DataFrame | None, output_root: str, table_name:
     return write_snapshot(df, output_root, table_name, run_date)
 
 
+def committed_snapshots(spark: SparkSession, output_root: str, table_name: str = "*") -> dict[str, list[dt.date]]:
+    """For each table under ``output_root``, the dates of its committed, validly named folders, ascending."""
+    found: dict[str, list[dt.date]] = {}
+    for table, name in fs.committed_folders(spark, output_root, table_name):
+        if (day := folder_date(name)) is not None:
+            found.setdefault(table, []).append(day)
+    return found
+
+
 def committed_dates(spark: SparkSession, output_root: str, table_name: str) -> list[dt.date]:
     """Dates of the committed, validly named snapshot folders of a table, ascending."""
-    found = fs.committed_folders(spark, f"{output_root.rstrip('/')}/{table_name}/*")
-    return sorted(d for d in map(folder_date, found) if d is not None)
+    return committed_snapshots(spark, output_root, table_name).get(table_name, [])
+
+
+def count_rows(spark: SparkSession, folders: Iterable[str]) -> dict[str, int]:
+    """The rows of every given snapshot folder, counted in one job that reads no column."""
+    by_name = {fs.qualified(spark, folder): folder for folder in folders}
+    if not by_name:
+        return {}
+    rows = spark.read.option("recursiveFileLookup", True).parquet(*by_name.values())
+    parent = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
+    counted = {unquote(r.folder): r["count"] for r in rows.groupBy(parent).count().collect()}
+    return {folder: counted.get(name, 0) for name, folder in by_name.items()}
 
 
 class NoSnapshotError(FileNotFoundError):

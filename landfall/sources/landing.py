@@ -33,6 +33,8 @@ ALL_LABEL = "all"
 
 # A list of files is summed up in so many ranges of file ids, which Parquet can check against its row groups.
 FILE_RANGES = 64
+# The bits of a live file's id that tell it from the others of its folder; the rest stand for the folder.
+NAME_BITS = 48
 
 
 @dataclass(frozen=True)
@@ -71,11 +73,14 @@ class Landing:
     sidecars: DataFrame
     files: DataFrame
     lines: DataFrame
-    opener: Callable[[], "Landing"] | None = field(default=None, repr=False, compare=False)
+    opener: Callable[[InputRoot | None], "Landing"] | None = field(default=None, repr=False, compare=False)
 
-    def reopened(self) -> "Landing":
-        """The same store as it is now. Spark lists the files behind a table once, when it is opened."""
-        return self.opener() if self.opener else self
+    def reopened(self, input_root: InputRoot | None = None) -> "Landing":
+        """The same store as it is now, or at least its part under ``input_root``.
+
+        Spark lists the files behind a table once, when it is opened.
+        """
+        return self.opener(input_root) if self.opener else self
 
     def catalog(self, input_root: InputRoot | None = None):
         """The columns of the sidecars under ``input_root`` (all when None), read now and collected."""
@@ -98,27 +103,29 @@ class Landing:
                 "file_id", "root", "source", "table_name", "file_name", "received_at", "removed_at"
             ),
             lines=read("data_lines").select("line_id", "file_id", "line_no", "line"),
-            opener=lambda: cls.from_store(spark, path),
+            opener=lambda input_root: cls.from_store(spark, path),
         )
 
     @classmethod
-    def from_folders(cls, spark: SparkSession, base: str) -> "Landing":
-        """Open a live folder tree ``base/<root>/<source>/<table>/`` holding sidecars (``*.meta``) and
-        data files. Paths in the tables are relative to ``base``; a file's id is a hash of its path and
-        its arrival time its modification time. Lines carry a unique id but no line number, which a
-        text scan does not know."""
+    def from_folders(cls, spark: SparkSession, base: str, input_root: InputRoot | None = None) -> "Landing":
+        """Open a live folder tree ``base/<root>/<source>/<table>/`` holding sidecars (``*.meta``) and data files.
+
+        Only the part under ``input_root`` is listed if one is given. Names starting with ``.`` or ``_`` and files
+        in deeper folders are passed over. Paths in the tables are relative to ``base``; a file's arrival time is
+        its modification time. Lines carry no line number, which a text scan does not know, and get their
+        ``line_id`` when they are read.
+        """
         base = base.rstrip("/")
+        part = "*/*" if input_root is None else f"{input_root.root}/{input_root.source or ALL_SOURCES}"
         jvm = spark.sparkContext._jvm
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{base}/*/*/*/*")
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{base}/{part}/*/*")
         fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         prefix = str(fs.makeQualified(jvm.org.apache.hadoop.fs.Path(base))) + "/"
         listed = []
         for status in fs.globStatus(pattern) or []:
-            if not status.isFile():
-                continue
             rel = str(status.getPath())[len(prefix):]
-            root, source, table, name = rel.split("/")
-            if name.endswith(SIDECAR_SUFFIX) or name.startswith((".", "_")):
+            root, source, table, name = rel.rsplit("/", 3)
+            if name.endswith(SIDECAR_SUFFIX) or name.startswith((".", "_")) or not status.isFile():
                 continue
             when = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc).replace(tzinfo=None)
             listed.append((rel, root, source, table, name, when, None))
@@ -126,27 +133,22 @@ class Landing:
             listed,
             "path string, root string, source string, table_name string, file_name string, "
             "received_at timestamp_ntz, removed_at timestamp_ntz",
-        ).select(F.xxhash64("path").alias("file_id"), "root", "source", "table_name", "file_name",
+        ).select(path_id(F.col("path")).alias("file_id"), "root", "source", "table_name", "file_name",
                  "received_at", "removed_at")
         # File paths in _metadata are percent-encoded; '+' is protected so that it does not become a space.
         decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        relative = F.when(decoded.startswith(prefix), decoded.substr(len(prefix) + 1, 1 << 30))
-        meta = spark.read.text(f"{base}/*/*/*/*{SIDECAR_SUFFIX}", wholetext=True).select(
+        relative = decoded.substr(len(prefix) + 1, 1 << 30)
+        reader = spark.read.option("recursiveFileLookup", True)
+        meta = reader.text(f"{base}/{part}/*/*{SIDECAR_SUFFIX}", wholetext=True).select(
             relative.alias("meta_path"), F.col("value").alias("content")
         )
-        parts = F.split("meta_path", "/")
-        sidecars = meta.select(
-            "meta_path", F.get(parts, 0).alias("root"), F.get(parts, 1).alias("source"),
-            F.get(parts, 2).alias("table_name"), F.get(parts, 3).alias("file_name"), "content",
-        )
-        raw = spark.read.option("lineSep", "\n").text(f"{base}/*/*/*/*")
-        lines = raw.select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.xxhash64(relative).alias("file_id"),
-            F.lit(None).cast("bigint").alias("line_no"),
-            F.col("value").alias("line"),
+        parts = ("root", "source", "table_name", "file_name")
+        path_parts = [F.regexp_extract("meta_path", "^(.*)/([^/]*)/([^/]*)/([^/]*)$", i).alias(p) for i, p in enumerate(parts, 1)]
+        sidecars = meta.select("meta_path", *path_parts, "content")
+        lines = reader.option("lineSep", "\n").text(f"{base}/{part}/*/*").select(
+            path_id(relative).alias("file_id"), F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line")
         )
-        return cls(sidecars=sidecars, files=files, lines=lines, opener=lambda: cls.from_folders(spark, base))
+        return cls(sidecars, files, lines, opener=lambda root: cls.from_folders(spark, base, root))
 
     def files_at(self, instant: str | dt.datetime | None = None) -> DataFrame:
         """Data files present at ``instant`` (all files never removed when it is None)."""
@@ -163,6 +165,12 @@ class Landing:
         return self.files_at(instant).filter(is_data_file(F.col("file_name")))
 
 
+def path_id(path: Column) -> Column:
+    """A file id from a relative path. The ids of one folder's files lie close together, so ranges tell folders apart."""
+    folder = F.regexp_replace(path, "/[^/]*$", "")
+    return F.shiftleft(F.xxhash64(folder), NAME_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64(path), 64 - NAME_BITS))
+
+
 def is_data_file(file_name: Column) -> Column:
     return file_name.endswith(DATA_FILE_SUFFIX)
 
@@ -199,4 +207,7 @@ def lines_of(landing: Landing, files: DataFrame, file_columns: list[str] | None
         inside = inside | F.col("file_id").between(first, last)
     file_columns = [c for c in (file_columns or []) if c != "file_id"]
     side = files.select("file_id", *file_columns)
-    return landing.lines.filter(inside).join(side, "file_id", "inner" if file_columns else "left_semi")
+    lines = landing.lines.filter(inside)
+    if "line_id" not in lines.columns:  # added behind the filter, which could not reach the scan through it
+        lines = lines.withColumn("line_id", F.monotonically_increasing_id())
+    return lines.join(side, "file_id", "inner" if file_columns else "left_semi")

@@ -1,8 +1,9 @@
 import datetime as dt
 import os
 
-from landfall.plans.ingest import BatchRequest, run_batch
-from landfall.sources.landing import Landing
+from landfall.plans.ingest import BatchRequest, load_table, run_batch, table_files, table_lines
+from landfall.sources.catalog import table_specs
+from landfall.sources.landing import InputRoot, Landing, file_ranges
 
 
 def write(path, text):
@@ -28,3 +29,21 @@ def test_load_from_live_folders(spark, workdir):
     assert rows == [(1, "a;b", dt.date(2024, 1, 1)), (12, "x", dt.date(2024, 3, 1))]
     both = run_batch(spark, landing, BatchRequest("land/*", "out/all", "logs", dt.date(2024, 3, 1)), f"{workdir}/wh")
     assert [r.as_tuple()[:3] for r in both.report] == [("t", 3, 5)]
+
+
+def test_a_table_reads_only_its_own_files(spark, workdir):
+    # A made-up tree; the files of the other table vanish after the tree is opened, so that reading them would fail.
+    base = f"{workdir}/tree"
+    for table in ("kept one", "other+1"):
+        write(f"{base}/land/a/{table}/t.meta", "N|Long\nM|String\n")
+        write(f"{base}/land/a/{table}/a%20b.csv", "1\tx\n2\ty")
+        write(f"{base}/land/a/{table}/.hidden.csv", "3\tz\n")
+        write(f"{base}/land/a/{table}/old/older.csv", "4\tz\n")
+    landing = Landing.from_folders(spark, base)
+    spec = table_specs(landing.catalog(), InputRoot("land", "a"), ["kept one"])[0]
+    ranges = file_ranges(table_files(landing, spec))["kept one"]
+    os.remove(f"{base}/land/a/other+1/a%20b.csv")
+    lines = table_lines(landing, spec, ranges=ranges).select("line_id", "line").collect()
+    assert sorted(r.line for r in lines) == ["1\tx", "2\ty"] and len({r.line_id for r in lines}) == 2
+    loaded = load_table(spark, landing, spec, f"{workdir}/out", "2024-01-01", sep="\\t", ranges=ranges)
+    assert sorted(map(tuple, spark.read.parquet(loaded.path).collect())) == [(1, "x"), (2, "y")]

@@ -14,6 +14,7 @@ CASES = [
     (jobs.sidecar_conflicts, jobs_sql.SIDECAR_CONFLICTS_SQL),
     (jobs.input_file_listing, jobs_sql.REQUEST_FILE_LISTING_SQL),
     (jobs.timestamp_to_date_job, jobs_sql.FILE_DAYS_SQL),
+    (jobs.resent_lines, jobs_sql.RESENT_LINES_SQL),
     (jobs.iso_string_to_date_job, jobs_sql.RUN_DATE_TEXT_SQL),
 ]
 
