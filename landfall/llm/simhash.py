@@ -221,5 +221,5 @@ def drop_near_copies(
     Rows without an id can't be told apart and all stay; of rows that share an id one stays at most.
     """
     first = near_copies(docs, shingle_words, max_bits, id_col, text_col).filter("doc_id = component_id")
-    kept = docs.join(first.select(F.col("doc_id").alias("kept_id")), F.col(id_col) == F.col("kept_id"), "left_semi")
+    kept = docs.join(first, docs[id_col] == first["doc_id"], "left_semi")
     return kept.dropDuplicates([id_col]).unionByName(docs.filter(F.col(id_col).isNull()))

@@ -67,7 +67,9 @@ def test_near_copies_match_all_pairs(spark):
     assert {r.doc_id: r.fingerprint for r in found} == {i: f"{p:016x}" for i, p in prints.items()}
     assert {r.doc_id: r.component_id for r in found} == group
     assert sum(len([1 for g in group.values() if g == k]) > 1 for k in set(group.values())) > 5
-    left = drop_near_copies(documents(spark, [*rows, (None, "one")]))
+    named_alike = documents(spark, [*rows, (None, "one")]).toDF("doc_id", "text", "component_id", "kept_id", "fingerprint")
+    left = drop_near_copies(named_alike)
+    assert left.columns == named_alike.columns
     assert sorted((r.doc_id for r in left.collect()), key=str) == sorted([*set(group.values()), None], key=str)
 
 
