@@ -181,9 +181,9 @@ def article_labels(net: Network, pages: Sequence[np.ndarray]) -> list[np.ndarray
 
 def fit_labeller(pages: DataFrame, html_col: str = "html", id_col: str = "page_id", sample_pages: int = SAMPLE_PAGES) -> Network:
     """Learn from made-up layouts filled with the words of ``sample_pages`` pages or fewer."""
-    ids = pages.select(F.col(id_col).alias("chosen")).dropna().distinct().orderBy(F.xxhash64("chosen"), "chosen").limit(sample_pages)
-    chosen = pages.join(F.broadcast(ids), F.col(id_col) == F.col("chosen"), "left_semi")
-    some = chosen.select(F.col(html_col)).filter(F.length(html_col) <= LONGEST_SAMPLE).orderBy(html_col)
+    usable = pages.select(F.col(id_col).alias("id"), F.col(html_col).alias("html"))
+    ids = usable.select("id").dropna().distinct().orderBy(F.xxhash64("id"), "id").limit(sample_pages)
+    some = usable.join(F.broadcast(ids), "id", "left_semi").select("html").filter(F.length("html") <= LONGEST_SAMPLE).orderBy("html")
     words = sorted({w for (html,) in some.collect() for b in page_blocks(html) for w in b.text.split(" ")})
     random = np.random.default_rng(1)
     return train([made_up_page(random, words or ["text"]) for _ in range(LAYOUTS)])
