@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 
 #: Latin letters (but İ, whose small form is two characters) and ASCII marks, for the brackets of a pattern.
-LETTER, MARK = "A-Za-zÀ-įı-ɏ", r"""!-/:-@\[-`{-~"""
+#: The signs × and ÷ stand among the letters of Latin-1 and are none.
+LETTER, MARK = "A-Za-zÀ-ÖØ-öø-įı-ɏ", r"""!-/:-@\[-`{-~"""
 ID_TYPE = np.dtype("<u4")
 REMEMBERED = 500_000
 

@@ -16,7 +16,7 @@ from landfall.llm.quality import fit_quality, quality
 from landfall.llm.sentencepiece_bpe import encode_and_decode
 from landfall.llm.toxicity import fit_toxicity, toxicity
 
-ODD = ["", None, " ", "  two  spaces ", "line\nbreak\r\n\ttab", "Été, straße İ!", "漢字 🙂 e\u0301", "it's we're 123", "a" * 3000, "<|endoftext|> x▁y", "word... (word) ***"]
+ODD = ["", None, " ", "  two  spaces ", "line\nbreak\r\n\ttab", "Été, straße İ!", "漢字 🙂 e\u0301", "it's we're 123", "a" * 3000, "<|endoftext|> x▁y", "word... (word) ***", "a×b", "2 ×, 3", "x÷y"]
 SCHEMA = "doc_id long, text string, ids int, start string"
 
 
