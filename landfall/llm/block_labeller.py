@@ -25,7 +25,7 @@ PATH_SIZE, WORD_SIZE, MEASURES = 256, 32, 5
 INPUTS = PATH_SIZE + WORD_SIZE + MEASURES
 HIDDEN_SIZE = 16
 LAYOUTS, EPOCHS, BATCH, RATE = 1500, 6, 50, 0.01
-#: Pages that are taken up together, blocks (with filling) read in step, and blocks of the longest sequence.
+#: Pages that are taken up together, blocks (with filling) read in step, and blocks of the longest stretch read at once.
 PAGES_AT_ONCE, BLOCKS_AT_ONCE, LONGEST = 256, 8192, 4096
 #: The most pages whose words fill the training layouts, and the characters of the longest of them.
 SAMPLE_PAGES, LONGEST_SAMPLE = 200, 20_000
@@ -84,9 +84,14 @@ def backwards(lengths: np.ndarray, steps: int) -> np.ndarray:
     return np.where(at < lengths[:, None], lengths[:, None] - 1 - at, at)
 
 
-def read_through(x: np.ndarray, inputs: np.ndarray, state: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-    """One direction of the LSTM over pages x blocks x inputs: for each step gates, cells and hidden states."""
+def read_through(x: np.ndarray, inputs: np.ndarray, state: np.ndarray, last: tuple[np.ndarray, ...] | None = None) -> list[tuple[np.ndarray, ...]]:
+    """One direction of the LSTM over pages x blocks x inputs: for each step gates, cells and hidden states.
+
+    ``last`` is the last step of the stretch before this one, if the pages do not begin here.
+    """
     hidden = cell = np.zeros((len(x), HIDDEN_SIZE), np.float32)
+    if last:
+        cell, hidden = last[5], last[7]
     fed, steps = x @ inputs, []
     for t in range(x.shape[1]):
         gates = fed[:, t] + hidden @ state
@@ -161,21 +166,33 @@ def train(pages: Sequence[tuple[Sequence[Block], Sequence[bool]]], seed: int = 1
     return net
 
 
+def long_page_odds(net: Network, page: np.ndarray) -> np.ndarray:
+    """Label odds of one page, read in stretches of ``LONGEST`` blocks; each direction hands its state to the next stretch."""
+    odds = np.full(len(page), net.label[-1], float)
+    labels = net.label[:HIDDEN_SIZE], net.label[HIDDEN_SIZE:-1]
+    for blocks, sums, inputs, state, label in zip((page, page[::-1]), (odds, odds[::-1]), net.inputs, net.state, labels, strict=True):
+        last = None
+        for at in range(0, len(page), LONGEST):
+            steps = read_through(blocks[None, at : at + LONGEST], inputs, state, last)
+            last = steps[-1]
+            sums[at : at + LONGEST] += np.concatenate([s[-1] for s in steps]) @ label
+    return odds
+
+
 def article_labels(net: Network, pages: Sequence[np.ndarray]) -> list[np.ndarray]:
     """For each page of block vectors, which blocks belong to the article.
 
-    Pages of similar length are read in step. One of more than ``LONGEST`` blocks is read in stretches of so many.
+    Pages of similar length are read in step. One of more than ``LONGEST`` blocks is read alone, in stretches.
     """
-    labels = [np.zeros(len(page), bool) for page in pages]
-    stretches = [(min(LONGEST, len(page) - at), n, at) for n, page in enumerate(pages) for at in range(0, len(page), LONGEST)]
-    step: list[tuple[int, int, int]] = []
-    for size, n, at in [*sorted(stretches), (BLOCKS_AT_ONCE, -1, 0)]:
+    labels = [long_page_odds(net, page) > 0 if len(page) > LONGEST else np.zeros(len(page), bool) for page in pages]
+    step: list[int] = []
+    for size, n in [*sorted((len(page), n) for n, page in enumerate(pages) if 0 < len(page) <= LONGEST), (BLOCKS_AT_ONCE, -1)]:
         if step and (len(step) + 1) * size > BLOCKS_AT_ONCE:
-            x, lengths = padded([pages[m][start : start + LONGEST] for _, m, start in step])
-            for (length, m, start), odds in zip(step, forward(net, x, lengths)[0], strict=True):
-                labels[m][start : start + length] = odds[:length] > 0
+            x, lengths = padded([pages[m] for m in step])
+            for m, length, odds in zip(step, lengths, forward(net, x, lengths)[0], strict=True):
+                labels[m] = odds[:length] > 0
             step = []
-        step.append((size, n, at))
+        step.append(n)
     return labels
 
 

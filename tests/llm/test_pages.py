@@ -10,7 +10,8 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from landfall.llm.block_labeller import extract_articles
+from landfall.llm import block_labeller
+from landfall.llm.block_labeller import HIDDEN_SIZE, INPUTS, Network, article_labels, extract_articles
 from landfall.llm.html_blocks import page_blocks
 from landfall.llm.queries import URL_RULES
 from landfall.llm.top_products import top_products
@@ -79,6 +80,17 @@ def test_articles_without_the_rest_of_the_page(spark):
     assert found[2] == found[None] == "" and len(found) == 23
 
 
+def test_a_page_read_in_stretches_gets_the_same_labels(monkeypatch):
+    rng = np.random.default_rng(6)
+    shapes = (2, INPUTS, 4 * HIDDEN_SIZE), (2, HIDDEN_SIZE, 4 * HIDDEN_SIZE), (2 * HIDDEN_SIZE + 1,)
+    net = Network(*(rng.normal(0, 0.5, s).astype(np.float32) for s in shapes))
+    pages = [(rng.random((n, INPUTS)) < 0.03).astype(np.float32) for n in (500, 0, 3, 21, 64, 7)]
+    whole = article_labels(net, pages)
+    assert 50 < whole[0].sum() < 450
+    monkeypatch.setattr(block_labeller, "LONGEST", 7)
+    assert [found.tolist() for found in article_labels(net, pages)] == [found.tolist() for found in whole]
+
+
 def test_blocks_of_broken_markup():
     texts = [b.text for b in page_blocks("a<p>b<i>c<p title=it's>d</div>e<ul><li>f<li>g</ul>1 < 2 <!-- x --><textarea>no</textarea><div class='")]
     assert texts == ["a", "bc", "d", "e", "f", "g", "1 < 2"]
