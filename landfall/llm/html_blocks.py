@@ -12,6 +12,8 @@ from typing import NamedTuple
 RAW = frozenset("script style title textarea noscript iframe noembed noframes xmp".split())
 #: Other elements that never show text of their own on the page.
 HIDDEN = frozenset("head template object svg math canvas audio video datalist".split())
+#: What may stand in a head; any other element, or text, ends a head that is still open.
+IN_HEAD = frozenset("title meta link base style script noscript template".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a line of text; every other element begins and ends a block.
 INLINE = frozenset(
@@ -103,9 +105,13 @@ class BlockReader:
                 return None
         return None
 
-    def start(self, tag: str, attributes: str) -> None:
-        if tag == "body" and self.hidden and (head := self.find({"head"}, set())) is not None:
+    def end_head(self, barriers: Set[str]) -> None:
+        if self.hidden and (head := self.find({"head"}, barriers)) is not None:
             self.leave(head)
+
+    def start(self, tag: str, attributes: str) -> None:
+        if tag not in IN_HEAD:
+            self.end_head(set() if tag == "body" else {"template"})
         if tag not in INLINE:
             self.end_block()
             for at in range(len(self.open) - 1, -1, -1):
@@ -128,6 +134,8 @@ class BlockReader:
             self.end_block()
 
     def data(self, text: str) -> None:
+        if self.hidden and text.strip():
+            self.end_head({"template"})
         if text and not self.hidden:
             text = unescape(text) if "&" in text else text
             self.text.append(text)

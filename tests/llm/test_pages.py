@@ -94,6 +94,10 @@ def test_a_page_read_in_stretches_gets_the_same_labels(monkeypatch):
 def test_blocks_of_broken_markup():
     texts = [b.text for b in page_blocks("a<p>b<i>c<p title=it's>d</div>e<ul><li>f<li>g</ul>1 < 2 <!-- x --><textarea>no</textarea><div class='")]
     assert texts == ["a", "bc", "d", "e", "f", "g", "1 < 2"]
+    head = "<html><head>\n<title>no</title><meta name=x><template><p>no</p></template><script>no</script>\n"
+    for rest in ("<article><p>a</p>b</article>", "<p>a</p>b", "a<p>b", "</head><p>a</p>b", "<body><p>a</p>b"):
+        blocks = page_blocks(head + rest)
+        assert [b.text for b in blocks] == ["a", "b"] and not any("head" in b.path for b in blocks)
 
 
 def test_search_matches_all_products(spark):
