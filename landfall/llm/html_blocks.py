@@ -11,12 +11,20 @@ from typing import NamedTuple
 #: Elements whose content is text up to their end tag, none of it shown as text of the page.
 RAW = frozenset("script style title textarea noscript iframe noembed noframes xmp".split())
 #: Other elements that never show text of their own on the page.
-HIDDEN = frozenset("head template object svg math canvas audio video datalist".split())
+HIDDEN = frozenset("head template object svg canvas audio video datalist".split())
 #: What may stand in a head; any other element, or text, ends a head that is still open.
 IN_HEAD = frozenset("title meta link base style script noscript template".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: What a formula says again in another notation, which is not shown.
+ANNOTATIONS = frozenset("annotation annotation-xml".split())
+#: A formula and its parts.
+FORMULA = ANNOTATIONS | frozenset(
+    "math maction menclose merror mfenced mfrac mglyph mi mlabeledtr mmultiscripts mn mo mover mpadded mphantom"
+    " mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none"
+    " semantics".split()
+)
 #: Elements inside a line of text; every other element begins and ends a block.
-INLINE = frozenset(
+INLINE = FORMULA | frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small"
     " span strike strong sub sup time tt u var wbr".split()
 )
@@ -44,6 +52,10 @@ def element_name(tag: str, attributes: str) -> str:
     return " ".join([tag, *NAMES.findall(" ".join(map("".join, NAMED.findall(attributes))).lower())])
 
 
+#: The end of an annotation, or of the formula around one that is not closed.
+ANNOTATION_END = {tag: re.compile(rf"</(?:{tag}|math)(?=[\s/>])", re.IGNORECASE) for tag in ANNOTATIONS}
+
+
 @lru_cache(maxsize=100)
 def end_tag(tag: str) -> re.Pattern:
     return re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE)
@@ -76,6 +88,9 @@ class BlockReader:
                 elif tag in RAW:
                     closing = end_tag(tag).search(html, at)
                     at = closing.start() if closing else len(html)
+                elif tag in ANNOTATIONS and self.find({"math"}, set()) is not None:
+                    if not markup[3].endswith("/") and (closing := ANNOTATION_END[tag].search(html, at)):
+                        at = closing.start()
                 else:
                     self.start(tag, markup[3])
         self.data(html[at:])
@@ -121,7 +136,7 @@ class BlockReader:
                     break
         if tag in ENDED_BY_NEXT and (before := self.find(*ENDED_BY_NEXT[tag])) is not None:
             self.leave(before)
-        if tag == "br":
+        if tag in {"br", "mtd"}:
             self.text.append(" ")
         if tag not in VOID:
             self.open.append((tag, element_name(tag, attributes)))

@@ -100,6 +100,20 @@ def test_blocks_of_broken_markup():
         assert [b.text for b in blocks] == ["a", "b"] and not any("head" in b.path for b in blocks)
 
 
+def test_formulas_are_part_of_their_paragraph():
+    notes = (
+        "<annotation-xml encoding='MathML-Content'><apply><plus/><ci>no</ci></apply><p>no</p></annotation-xml>",
+        "<annotation encoding='application/x-tex'>no</annotation>", "<annotation/>", "<annotation>no", "",
+    )
+    for note in notes:
+        formula = f"<math><semantics><mrow><mi>x</mi><mo>+</mo><mn>1</mn></mrow>{note}</semantics></math>"
+        if note == "<annotation>no":
+            formula = formula.replace("</semantics>", "")
+        assert [b.text for b in page_blocks(f"<p>where {formula} is<p>next")] == ["where x+1 is", "next"]
+    table = "<math><mtable><mtr><mtd><mn>1</mn></mtd><mtd><mn>2</mn></mtd></mtr></mtable></math>"
+    assert [b.text for b in page_blocks(f"<p>{table}<p>next")] == ["1 2", "next"]
+
+
 def test_search_matches_all_products(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.integers(-90, 90, 6).astype(float).tolist()) for i in range(900)]
