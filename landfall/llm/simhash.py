@@ -216,10 +216,15 @@ def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
-    """The documents of ``docs``, all columns, with only the smallest id of each group of near copies.
+    """The documents of ``docs``, all columns, with only one row of each group of near copies.
 
-    Rows without an id can't be told apart and all stay; of rows that share an id one stays at most.
+    The row with the smallest id stays; where different texts share that id, the one with the smallest digest.
+    Rows without an id can't be told apart and all stay.
     """
-    first = near_copies(docs, shingle_words, max_bits, id_col, text_col).filter("doc_id = component_id")
-    kept = docs.join(first, docs[id_col] == first["doc_id"], "left_semi")
-    return kept.dropDuplicates([id_col]).unionByName(docs.filter(F.col(id_col).isNull()))
+    text = F.col(text_col)
+    key = F.struct(F.col(id_col).alias("id"), F.sha2(F.coalesce(text, F.lit("")), 256).alias("text_sha256"))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    keyed = docs.select(row.alias("row"), F.when(F.col(id_col).isNotNull(), key).alias("key"), text.alias("text"))
+    first = near_copies(keyed, shingle_words, max_bits, "key", "text").filter("doc_id = component_id")
+    kept = keyed.join(first.select(F.col("doc_id").alias("key")), "key", "left_semi").dropDuplicates(["key"])
+    return kept.select("row.*").unionByName(docs.filter(F.col(id_col).isNull()))

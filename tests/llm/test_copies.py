@@ -73,6 +73,14 @@ def test_near_copies_match_all_pairs(spark):
     assert sorted((r.doc_id for r in left.collect()), key=str) == sorted([*set(group.values()), None], key=str)
 
 
+def test_different_texts_with_one_id_stay_for_their_groups(spark):
+    rng = random.Random(8)
+    a, b, c = (" ".join(rng.choice("abcdefghijkl") * 3 for _ in range(300)) for _ in range(3))
+    rows = [(1, a), (1, b), (1, b), (1, b.upper()), (2, a), (2, c), (3, b), (0, c)]
+    left = [(r.doc_id, r.text.lower()) for r in drop_near_copies(documents(spark, rows)).collect()]
+    assert sorted(left) == sorted([(1, a), (1, b), (0, c)])
+
+
 def test_close_fingerprints_share_a_key():
     rng = random.Random(4)
     for _ in range(300):
