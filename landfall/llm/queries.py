@@ -17,6 +17,7 @@ from landfall.llm.packing import pack_documents
 from landfall.llm.quality import fit_quality, quality
 from landfall.llm.sentencepiece_bpe import encode_and_decode
 from landfall.llm.simhash import near_copies
+from landfall.llm.token_files import tokens_through_files
 from landfall.llm.top_products import top_products
 from landfall.llm.toxicity import fit_toxicity, toxicity
 from landfall.llm.url_rules import UrlRule, judge_urls
@@ -36,6 +37,7 @@ TOXIC_FROM, GOOD_FROM = 0.5, 0.3
 QUERY_EVERY, NEIGHBOURS, VECTOR_STEPS = 50, 5, 256
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 2
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 2
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -116,3 +118,9 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return extract_articles(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_in_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written to token files and read back: where each begins, with a checksum of its token ids."""
+    found = tokens_through_files(table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER), BYTE_END_ID)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
