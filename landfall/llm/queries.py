@@ -14,7 +14,9 @@ from landfall.llm.block_labeller import extract_articles
 from landfall.llm.exact_dedup import mark_copies
 from landfall.llm.labelled import held_out
 from landfall.llm.packing import pack_documents
+from landfall.llm.phrases import collocations
 from landfall.llm.quality import fit_quality, quality
+from landfall.llm.ranked_search import rank_documents
 from landfall.llm.sentencepiece_bpe import encode_and_decode
 from landfall.llm.simhash import near_copies
 from landfall.llm.token_files import tokens_through_files
@@ -124,3 +126,13 @@ def documents_in_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """All documents written to token files and read back: where each begins, with a checksum of its token ids."""
     found = tokens_through_files(table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER), BYTE_END_ID)
     return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two and three words that hold together best in each language."""
+    return collocations(table(spark, folder, "documents"))
