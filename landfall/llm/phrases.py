@@ -34,10 +34,12 @@ TEXTS_AT_ONCE = 1000
 #: Bits of a phrase's key that number one word, and so the longest phrases that fit 63 bits.
 WORD_BITS, LONGEST = 21, 3
 #: A table bursts beyond the first size; tables are written out when all of them together exceed the second.
-BURST, ENTRIES = 100_000, 2_000_000
+BURST, ENTRIES = 300_000, 2_000_000
 #: Bits of the map of frequent phrases: 16 MB.
 MAP_BITS = 27
 CHUNK_BITS = 15
+#: Into so many parts the phrases of a language are dealt to find its first ones.
+SHARES = 64
 RUN = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("count", pa.int64())])
 COUNTED = "lang string, phrase string, count long"
 
@@ -86,16 +88,18 @@ class PhraseCounter:
         self.restart()
 
     def restart(self) -> None:
-        self.trie, self.numbers = PhraseTrie(), {}
+        self.trie = PhraseTrie()
+        self.numbers: dict[str, dict[str, int]] = {}
         self.words: list[tuple[str, str]] = []
         self.hashes = np.zeros(0, np.uint64)
 
     def number(self, lang: str, words: list[str]) -> np.ndarray:
-        new = [w for w in words if (lang, w) not in self.numbers]
-        self.numbers.update({(lang, w): len(self.words) + n for n, w in enumerate(new)})
+        known = self.numbers.setdefault(lang, {})
+        new = [w for w in words if w not in known]
+        known.update(zip(new, range(len(self.words), len(self.words) + len(new)), strict=True))
         self.words += [(lang, w) for w in new]
         self.hashes = np.append(self.hashes, np.array([xxhash.xxh64_intdigest(f"{lang} {w}", 42) for w in new], np.uint64))
-        return np.fromiter((self.numbers[lang, w] for w in words), np.int64, len(words))
+        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
 
     def add(self, lang: str, texts: pa.Array) -> Iterator[pa.RecordBatch]:
         words = cut_words(texts, PHRASE_BYTES, alone=BREAK)
@@ -123,7 +127,7 @@ class PhraseCounter:
             numbers = [pa.array(keys >> n * WORD_BITS & (1 << WORD_BITS) - 1) for n in range(self.size - 1, -1, -1)]
             phrases = pc.binary_join_element_wise(*(words.take(n) for n in numbers), " ")
             run = pa.table([langs.take(numbers[0]), phrases, pa.array(counts)], schema=RUN)
-            yield from run.sort_by([("lang", "ascending"), ("phrase", "ascending")]).to_batches()
+            yield from run.sort_by([("phrase", "ascending"), ("lang", "ascending")]).to_batches()
 
 
 def phrase_hash(words: list[np.ndarray]) -> np.ndarray:
@@ -168,7 +172,8 @@ def merge_runs(runs: DataFrame, least: int) -> DataFrame:
             yield from merged.filter(pc.greater_equal(merged["count"], least)).to_batches()
         yield from last.filter(pc.greater_equal(last["count"], least)).to_batches()
 
-    return runs.repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase").mapInArrow(merge, COUNTED)
+    # Phrases differ early and languages hardly ever, so this order is the quick one to compare by.
+    return runs.repartitionByRange("phrase", "lang").sortWithinPartitions("phrase", "lang").mapInArrow(merge, COUNTED)
 
 
 def frequent_map(phrases: DataFrame) -> np.ndarray:
@@ -230,7 +235,10 @@ def collocations(
     kept = worst.join(longer, ["lang", "phrase"], "left").filter(
         F.col("longer").isNull() | (100 * F.col("longer") < inside_percent * F.col("worst.count"))
     )
-    order = W.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     columns = "lang", "phrase", F.col("worst.count").alias("a"), "worst.l", "worst.r", "worst.score"
-    ranked = kept.select(*columns).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= best)
+    ranked = kept.select(*columns)
+    # The first phrases of many small shares of a language, then of these, so no task sorts a whole language.
+    for share in (F.pmod(F.xxhash64("phrase"), F.lit(SHARES)), F.lit(0)):
+        order = W.partitionBy("lang", share).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= best)
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -40,7 +40,7 @@ TOKENS_PER_FILE = 1 << 24
 TOKENS_PER_BATCH = 1 << 21
 
 WRITTEN = "part int, number int, file string, tokens long"
-READ = "part int, number int, doc_id long, start_in_file long, ids binary, n_tokens long"
+READ = "doc_id long, start long, n_tokens long, ids binary"
 
 
 def levels(ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -164,34 +164,33 @@ def write_token_files(
 
 
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
-    """All documents of the files that ``files`` names (``WRITTEN`` rows), as ``READ`` rows."""
+    """All documents of the files that ``files`` names, as ``READ`` rows; each file's ``start`` is added to their own."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         for batch in batches:
             for row in batch.to_pylist():
                 with store.open_input_file(f"{root}/{row['file']}") as file:
-                    yield from record_batches(row["part"], row["number"], TokenFile(file).documents())
+                    yield from record_batches(TokenFile(file).documents(), row["start"])
 
     partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return files.repartition(partitions, "file").mapInArrow(read, READ)
 
 
-def record_batches(part: int, number: int, documents: Iterator[tuple[int | None, int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+def record_batches(documents: Iterator[tuple[int | None, int, np.ndarray]], before: int) -> Iterator[pa.RecordBatch]:
     """Batches of whole documents, each of about ``TOKENS_PER_BATCH`` tokens."""
     doc_ids, starts, ids, tokens = [], [], [], 0
 
     def batch() -> pa.RecordBatch:
         columns = {
-            "part": pa.array([part] * len(ids), pa.int32()), "number": pa.array([number] * len(ids), pa.int32()),
-            "doc_id": pa.array(doc_ids, pa.int64()), "start_in_file": pa.array(starts, pa.int64()),
-            "ids": pa.array([i.tobytes() for i in ids], pa.binary()), "n_tokens": pa.array(map(len, ids), pa.int64()),
+            "doc_id": pa.array(doc_ids, pa.int64()), "start": pa.array(starts, pa.int64()),
+            "n_tokens": pa.array(map(len, ids), pa.int64()), "ids": pa.array([i.tobytes() for i in ids], pa.binary()),
         }
         return pa.RecordBatch.from_pydict(columns)
 
     for doc_id, start, own in documents:
         doc_ids.append(doc_id)
-        starts.append(start)
+        starts.append(before + start)
         ids.append(own)
         tokens += len(own)
         if tokens >= TOKENS_PER_BATCH:
@@ -223,7 +222,5 @@ def tokens_through_files(
     # One row for each partition is all that meets in one task.
     parts = files.groupBy("part").agg(F.sum("tokens").alias("part_tokens"))
     parts = parts.select("part", sum_before("part_tokens", W.orderBy("part")).alias("before_part"))
-    starts = files.withColumn("before_file", sum_before("tokens", W.partitionBy("part").orderBy("number"))).join(parts, "part")
-    starts = starts.select("part", "number", (F.col("before_part") + F.col("before_file")).alias("before"))
-    found = read_token_files(files, folder).join(starts, ["part", "number"])
-    return found.select("doc_id", (F.col("before") + F.col("start_in_file")).alias("start"), "n_tokens", "ids")
+    placed = files.withColumn("before_file", sum_before("tokens", W.partitionBy("part").orderBy("number"))).join(parts, "part")
+    return read_token_files(placed.select("file", (F.col("before_part") + F.col("before_file")).alias("start")), folder)
