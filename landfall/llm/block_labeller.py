@@ -18,11 +18,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.html_blocks import Block, page_blocks
+from landfall.llm.html_blocks import MARK_BITS, Block, Place, mark_bit, page_blocks
 from landfall.llm.page_layouts import made_up_page
 
-PATH_SIZE, WORD_SIZE, MEASURES = 256, 32, 5
-INPUTS = PATH_SIZE + WORD_SIZE + MEASURES
+WORD_SIZE, MEASURES = 32, 5
+INPUTS = MARK_BITS + WORD_SIZE + MEASURES
 HIDDEN_SIZE = 16
 LAYOUTS, EPOCHS, BATCH, RATE = 1500, 6, 50, 0.01
 #: Pages that are taken up together, blocks (with filling) read in step, and blocks of the longest stretch read at once.
@@ -31,36 +31,34 @@ PAGES_AT_ONCE, BLOCKS_AT_ONCE, LONGEST = 256, 8192, 4096
 SAMPLE_PAGES, LONGEST_SAMPLE = 200, 20_000
 
 
-def path_vector(path: tuple[str, ...]) -> np.ndarray:
-    """Hashed marks of the elements around a block and their names; the innermost ones count again by place."""
-    vector = np.zeros(PATH_SIZE, np.float32)
-    for depth, element in enumerate(reversed(path)):
-        tag, *names = element.split(" ")
-        marks = [tag, *(f".{n}" for n in names)] + ([f"{depth}:{tag}"] if depth < 2 else [])
-        for mark in marks:
-            vector[crc32(mark.encode()) % PATH_SIZE] = 1
-    return vector
+def place_vector(place: Place) -> np.ndarray:
+    """Hashed marks of the elements around a block and their names; the two innermost ones count again by place."""
+    marks = place.marks
+    for depth, tag in enumerate((place.tag, place.outer)):
+        marks |= mark_bit(f"{depth}:{tag}") if tag else 0
+    packed = np.frombuffer(marks.to_bytes(MARK_BITS // 8, "little"), np.uint8)
+    return np.unpackbits(packed, bitorder="little").astype(np.float32)
 
 
 class Vectors:
-    """Block vectors, with a memory of the paths and words seen before."""
+    """Block vectors, with a memory of the places and words seen before."""
 
     def __init__(self) -> None:
-        self.paths: dict[tuple[str, ...], np.ndarray] = {}
+        self.places: dict[Place, np.ndarray] = {}
         self.words: dict[str, int] = {}
 
     def of(self, blocks: Sequence[Block]) -> np.ndarray:
-        if len(self.paths) > 50_000 or len(self.words) > 500_000:
+        if len(self.places) > 50_000 or len(self.words) > 500_000:
             self.__init__()
         out = np.zeros((len(blocks), INPUTS), np.float32)
-        for row, (path, text, linked) in zip(out, blocks, strict=True):
-            if path not in self.paths:
-                self.paths[path] = path_vector(path)
-            row[:PATH_SIZE] = self.paths[path]
+        for row, (place, text, linked) in zip(out, blocks, strict=True):
+            if place not in self.places:
+                self.places[place] = place_vector(place)
+            row[:MARK_BITS] = self.places[place]
             words = text.lower().split(" ")
             for word in set(words).difference(self.words):
                 self.words[word] = crc32(word.encode("utf-8", "surrogatepass")) % WORD_SIZE
-            row[PATH_SIZE:-MEASURES] = np.bincount(list(map(self.words.__getitem__, words)), minlength=WORD_SIZE) / len(words)
+            row[MARK_BITS:-MEASURES] = np.bincount(list(map(self.words.__getitem__, words)), minlength=WORD_SIZE) / len(words)
             ends = text.count(". ") + text.count(", ") + text.endswith(".")
             row[-MEASURES:] = (math.log1p(len(words)) / 4, min(linked / len(text), 1), min(ends / len(words) * 5, 1), text.endswith("."), 1)
         return out

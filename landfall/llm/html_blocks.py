@@ -1,12 +1,18 @@
-"""A web page as its sequence of text blocks, each with the path of elements that holds it."""
+"""A web page as its sequence of text blocks, each with the place among elements that holds it.
+
+Reading takes time and memory in proportion to a page, however deep its elements lie in each other.
+"""
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Set
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
+from zlib import crc32
 
 #: Elements whose content is text up to their end tag, none of it shown as text of the page.
 RAW = frozenset("script style title textarea noscript iframe noembed noframes xmp".split())
@@ -46,10 +52,21 @@ NAMES = re.compile(r"[a-z]+")
 SPACE = re.compile(r"\s+")
 
 
+#: The bits to which the names of elements are hashed.
+MARK_BITS = 256
+
+
+def mark_bit(name: str) -> int:
+    return 1 << crc32(name.encode()) % MARK_BITS
+
+
 @lru_cache(maxsize=10_000)
-def element_name(tag: str, attributes: str) -> str:
-    """A tag with the words of its class, id and role."""
-    return " ".join([tag, *NAMES.findall(" ".join(map("".join, NAMED.findall(attributes))).lower())])
+def element_marks(tag: str, attributes: str) -> int:
+    """The bits of a tag and of the words of its class, id and role."""
+    marks = mark_bit(tag)
+    for name in NAMES.findall(" ".join(map("".join, NAMED.findall(attributes))).lower()):
+        marks |= mark_bit(f".{name}")
+    return marks
 
 
 #: The end of an annotation, or of the formula around one that is not closed.
@@ -61,10 +78,18 @@ def end_tag(tag: str) -> re.Pattern:
     return re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE)
 
 
+class Place(NamedTuple):
+    """Where a block stands: the element that holds it, the one around that, and the marks of all elements around it."""
+
+    tag: str
+    outer: str
+    marks: int
+
+
 class Block(NamedTuple):
-    """``path``: for each open element its tag and the words of its class, id and role. ``linked``: characters in links."""
+    """``linked``: characters in links."""
 
-    path: tuple[str, ...]
+    place: Place
     text: str
     linked: int
 
@@ -72,7 +97,10 @@ class Block(NamedTuple):
 class BlockReader:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, str]] = []
+        self.open: list[tuple[str, Place]] = []
+        #: Where in ``open`` the elements of each tag are, and those that are blocks.
+        self.at: defaultdict[str, list[int]] = defaultdict(list)
+        self.open_blocks: list[int] = []
         self.hidden = 0
         self.text: list[str] = []
         self.linked = 0
@@ -97,28 +125,30 @@ class BlockReader:
         self.end_block()
         return self.blocks
 
+    def place(self) -> Place:
+        return self.open[self.open_blocks[-1]][1] if self.open_blocks else Place("", "", 0)
+
     def end_block(self) -> None:
         if not self.text:
             return
         text = SPACE.sub(" ", "".join(self.text)).strip()
         if text:
-            self.blocks.append(Block(tuple(name for tag, name in self.open if tag not in INLINE), text, self.linked))
+            self.blocks.append(Block(self.place(), text, self.linked))
         self.text, self.linked = [], 0
 
     def leave(self, at: int) -> None:
         """Close the open elements from place ``at`` on."""
-        if any(tag not in INLINE for tag, _ in self.open[at:]):
+        if self.open_blocks and self.open_blocks[-1] >= at:
             self.end_block()
-        self.hidden -= sum(tag in HIDDEN for tag, _ in self.open[at:])
-        del self.open[at:]
+        for tag, _ in self.open[at:]:
+            self.hidden -= tag in HIDDEN
+            del self.at[tag][bisect_left(self.at[tag], at) :]
+        del self.open_blocks[bisect_left(self.open_blocks, at) :], self.open[at:]
 
     def find(self, tags: Set[str], barriers: Set[str]) -> int | None:
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] in tags:
-                return at
-            if self.open[at][0] in barriers:
-                return None
-        return None
+        """Where the innermost open element of ``tags`` is, unless one of ``barriers`` is open inside it."""
+        found, barrier = (max((self.at[t][-1] for t in some if self.at[t]), default=-1) for some in (tags, barriers))
+        return found if found > barrier else None
 
     def end_head(self, barriers: Set[str]) -> None:
         if self.hidden and (head := self.find({"head"}, barriers)) is not None:
@@ -129,17 +159,19 @@ class BlockReader:
             self.end_head(set() if tag == "body" else {"template"})
         if tag not in INLINE:
             self.end_block()
-            for at in range(len(self.open) - 1, -1, -1):
-                if self.open[at][0] not in INLINE:
-                    if self.open[at][0] == "p":
-                        self.leave(at)
-                    break
+            if self.open_blocks and self.open[self.open_blocks[-1]][0] == "p":
+                self.leave(self.open_blocks[-1])
         if tag in ENDED_BY_NEXT and (before := self.find(*ENDED_BY_NEXT[tag])) is not None:
             self.leave(before)
         if tag in {"br", "mtd"}:
             self.text.append(" ")
         if tag not in VOID:
-            self.open.append((tag, element_name(tag, attributes)))
+            around = self.place()
+            if tag not in INLINE:
+                self.open_blocks.append(len(self.open))
+                around = Place(tag, around.tag, around.marks | element_marks(tag, attributes))
+            self.at[tag].append(len(self.open))
+            self.open.append((tag, around))
             self.hidden += tag in HIDDEN
 
     def end(self, tag: str) -> None:
@@ -154,7 +186,7 @@ class BlockReader:
         if text and not self.hidden:
             text = unescape(text) if "&" in text else text
             self.text.append(text)
-            if any(tag == "a" for tag, _ in self.open):
+            if self.at["a"]:
                 self.linked += len(text)
 
 

@@ -23,6 +23,12 @@ ADVERTS = ("div ad", "div ad", "div ads", "div advert", "div sponsored", "div pr
 COMMENTS = ("section comments", "div comments", "ol comments", "div comment", "div discussion", "div replies")
 SHARES = ("div share", "div social", "ul share", "div tags", "div meta")
 
+#: What the parts of an article are, as often as they are drawn.
+PARTS = (
+    *["p"] * 20, *["heading"] * 8, *["list"] * 4, *["quote"] * 4, *["table"] * 3, "broken", "broken", "terms", "terms",
+    "figure", "figure", "div", "div", "address",
+)
+
 Piece = tuple[str, list[bool]]
 
 
@@ -33,6 +39,9 @@ class Writer:
     def chance(self, share: float) -> bool:
         return self.random.random() < share
 
+    def pick(self, some: Sequence[str]) -> str:
+        return some[self.random.integers(len(some))]
+
     def line(self, low: int, high: int, stop: str = ".") -> str:
         """Some words from the pages, as a sentence or, without ``stop``, as a label."""
         length = round(np.exp(self.random.uniform(np.log(low), np.log(high + 0.49))))  # short ones are as usual as long ones
@@ -41,7 +50,7 @@ class Writer:
         return f"{text}{stop}"
 
     def within(self, kinds: Sequence[str], inside: Piece) -> Piece:
-        tag, *name = str(self.random.choice(kinds)).split(" ")
+        tag, *name = self.pick(kinds).split(" ")
         named = f' class="{name[0]}"' if name else ""
         return f"<{tag}{named}>{inside[0]}</{tag}>", inside[1]
 
@@ -56,27 +65,58 @@ class Writer:
         return f"<ul>{html}</ul>", labels
 
     def short(self, kinds: Sequence[str]) -> Piece:
-        tag = self.random.choice(["p", "span", "div"])
-        return self.within(kinds, (f"<{tag}>{self.line(2, 15, self.random.choice(['', '.']))}</{tag}>", [False]))
+        tag = self.pick(["p", "span", "div"])
+        return self.within(kinds, (f"<{tag}>{self.line(2, 15, self.pick(['', '.']))}</{tag}>", [False]))
 
     def form(self) -> Piece:
         return f'<form><label>{self.line(1, 3, "")}</label><p>{self.line(2, 8)}</p><input><button>{self.line(1, 2, "")}</button></form>', [False] * 3
 
+    def heading(self, levels: str, label: bool) -> Piece:
+        tag = f"h{self.pick(levels)}"
+        return f"<{tag}>{self.line(1, 8, self.pick(['', '.']))}</{tag}>", [label]
+
     def comments(self) -> Piece:
         def comment() -> Piece:
-            return f"<li><b>{self.line(1, 2, '')}</b><p>{self.line(3, 50)}</p></li>", [False] * 2
-
-        return self.within(COMMENTS, self.joined([(f"<h3>{self.line(1, 3, '')}</h3>", [False]), self.several(1, 6, comment)]))
+            name = self.pick(["b", "h4", "h5", "cite", "strong"])
+            text = self.pick(["p", "p", "p", "div", "blockquote"])
+            inside = f"<{name}>{self.line(1, 2, '')}</{name}>", [False]
+            return self.within(("li", "li", "div comment", "article comment"), self.joined([inside, (f"<{text}>{self.line(3, 50)}</{text}>", [False])]))
+
+        return self.within(COMMENTS, self.joined([self.heading("2333456", False), self.several(1, 6, comment)]))
+
+    def listed(self, outer: str, inner: Sequence[str], low: int, high: int, words: int) -> Piece:
+        """An element that holds several others in turn, each a block of the article."""
+        html = "".join(f"<{tag}>{self.line(1, words, self.pick(['', '.']))}</{tag}>" for _ in range(self.random.integers(low, high + 1)) for tag in inner)
+        return f"<{outer}>{html}</{outer}>", [True] * html.count("</")
+
+    def data_table(self) -> Piece:
+        columns = int(self.random.integers(1, 5))
+        rows = [self.listed("tr", ["th" if n == 0 and self.chance(0.6) else "td"] * columns, 1, 1, 6) for n in range(self.random.integers(1, 7))]
+        caption = [(f"<caption>{self.line(1, 12)}</caption>", [True])] if self.chance(0.4) else []
+        html, labels = self.joined([*caption, *((row, cells[:columns]) for row, cells in rows)])
+        return f"<table>{html}</table>", labels
+
+    def part(self) -> Piece:
+        """One part of an article: mostly a paragraph, now and then any other element that articles are written with."""
+        kind = self.pick(PARTS)
+        if kind == "heading":
+            return self.heading("22334456", True)
+        if kind == "list":
+            return self.listed(self.pick(["ul", "ol"]), ["li"], 1, 5, 20)
+        if kind == "terms":
+            return self.listed("dl", ["dt", "dd"], 1, 4, 12)
+        if kind == "table":
+            return self.data_table()
+        if kind == "figure":
+            return f'<figure><img src="/i.png"><figcaption>{self.line(1, 20)}</figcaption></figure>', [True]
+        if kind == "broken":  # neither the bold text nor the paragraph is closed
+            return f"<p><b>{self.line(1, 80)}<br>", [True]
+        tag = self.pick(["blockquote", "pre"]) if kind == "quote" else kind
+        return f"<{tag}>{self.line(1, 120)}</{tag}>", [True]
 
     def article(self) -> Piece:
         def paragraph() -> Piece:
-            kind = self.random.choice(["p", "p", "p", "p", "p", "h2", "li", "blockquote", "pre", "broken"])
-            if kind == "li":
-                html, labels = self.several(1, 4, lambda: (f"<li>{self.line(1, 20)}</li>", [True]))
-                return f"<ul>{html}</ul>", labels
-            if kind == "broken":  # neither the bold text nor the paragraph is closed
-                return f"<p><b>{self.line(1, 80)}<br>", [True]
-            return f"<{kind}>{self.line(1, 8 if kind == 'h2' else 120)}</{kind}>", [True]
+            return self.within(("section", "div"), self.several(1, 4, self.part)) if self.chance(0.08) else self.part()
 
         parts = [(f"<h1>{self.line(1, 12, '')}</h1>", [True])] if self.chance(0.85) else []
         parts.append(self.several(1, 12, paragraph))
@@ -101,7 +141,7 @@ class Writer:
         ]
         after = [
             *maybe(0.3, self.comments),
-            *maybe(0.4, lambda: self.within(ASIDES, self.joined([self.links(1, 6), (f"<p>{self.line(3, 30)}</p>", [False])]))),
+            *maybe(0.4, lambda: self.within(ASIDES, self.joined([*maybe(0.5, lambda: self.heading("234", False)), self.links(1, 6), (f"<p>{self.line(3, 30)}</p>", [False])]))),
             *maybe(0.2, self.form),
             *maybe(0.2, lambda: self.short(ADVERTS)),
             *maybe(0.8, lambda: self.within(FOOTERS, (f"<p>{self.line(1, 15)}</p>" if self.chance(0.5) else self.line(1, 15), [False]))),

@@ -6,13 +6,15 @@ import gzip
 import hashlib
 import json
 import random
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from landfall.llm import block_labeller
 from landfall.llm.block_labeller import HIDDEN_SIZE, INPUTS, Network, article_labels, extract_articles
-from landfall.llm.html_blocks import page_blocks
+from landfall.llm.html_blocks import mark_bit, page_blocks
 from landfall.llm.queries import URL_RULES
 from landfall.llm.top_products import top_products
 from landfall.llm.url_rules import UrlRule, judge_urls
@@ -80,6 +82,61 @@ def test_articles_without_the_rest_of_the_page(spark):
     assert found[2] == found[None] == "" and len(found) == 23
 
 
+def article_part(tag, line):
+    """One element of an article with made-up text, written as authors do."""
+    if tag == "dl":
+        return "<dl>" + "".join(f"<dt>{line(1, 3)}</dt><dd>{line(4, 15)}</dd>" for _ in range(3)) + "</dl>"
+    if tag == "table":
+        rows = "".join(f"<tr><td>{line(1, 3)}</td><td>{line(1, 3)}</td></tr>" for _ in range(4))
+        return f"<table><caption>{line(2, 6)}</caption><thead><tr><th>{line(1, 2)}</th><th>{line(1, 2)}</th></tr></thead><tbody>{rows}</tbody></table>"
+    if tag == "figure":
+        return f"<figure><img src=x><figcaption>{line(3, 12)}.</figcaption></figure>"
+    if tag in {"ul", "ol"}:
+        return f"<{tag}>" + "".join(f"<li>{line(2, 9)}</li>" for _ in range(4)) + f"</{tag}>"
+    if tag == "section":
+        return f"<section><h3>{line(2, 5)}</h3><p>{line(20, 50)}.</p></section>"
+    return f"<{tag}>{line(2, 6) if tag[0] == 'h' else line(15, 60) + '.'}</{tag}>"
+
+
+def test_every_element_of_an_article_is_kept(spark):
+    rng = random.Random(12)
+    words = ["".join(rng.choice("abcdeilmnorstu") for _ in range(rng.randrange(2, 10))) for _ in range(3000)]
+
+    def line(low, high):
+        return " ".join(rng.choices(words, k=rng.randint(low, high)))
+
+    tags = ["h2", "h3", "h4", "h5", "h6", *["p"] * 5, "dl", "table", "figure", "ul", "ol", "blockquote", "address", "section", "pre"]
+    rows, expected = [], {}
+    for i in range(300):
+        article = f"<h1>{line(3, 8)}</h1>" + "".join(article_part(t, line) for t in rng.sample(tags, rng.randint(4, 12)))
+        menu = "".join(f"<li><a href=/>{line(1, 2)}</a></li>" for _ in range(5))
+        rest = f"<section class=comments><h4>{line(1, 3)}</h4><div><b>{line(1, 2)}</b><p>{line(5, 30)}</p></div></section>" if i % 2 else ""
+        rows.append((i, "u", f"<html><body><nav><ul>{menu}</ul></nav><article>{article}</article>{rest}<footer><p>{line(3, 8)}</p></footer></body></html>"))
+        expected[i] = [(b.place.tag, b.text) for b in page_blocks(article)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    kept, total = {}, {}
+    for row in extract_articles(pages).collect():
+        found = row.text.split("\n")
+        assert not set(found) - {text for _, text in expected[row.page_id]}
+        for tag, text in expected[row.page_id]:
+            total[tag] = total.get(tag, 0) + 1
+            kept[tag] = kept.get(tag, 0) + (text in found)
+    assert len(total) > 15 and all(kept[tag] >= 0.99 * total[tag] for tag in total), (kept, total)
+
+
+@pytest.mark.parametrize("part", ["<div>x", "<b>x", "<b>x<p>y</p>", "<li>x<ul>", "<div class=a>x<i>y</b>", "<a>x"])
+def test_deep_pages_are_read_in_proportion(part):
+    """The time for one of many deeply nested elements must not grow with their number."""
+
+    def seconds(times):
+        start = time.process_time()
+        assert len(page_blocks(part * times)) > 0
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(50_000) < 100 * max(seconds(2000), 0.01)
+
+
 def test_a_page_read_in_stretches_gets_the_same_labels(monkeypatch):
     rng = np.random.default_rng(6)
     shapes = (2, INPUTS, 4 * HIDDEN_SIZE), (2, HIDDEN_SIZE, 4 * HIDDEN_SIZE), (2 * HIDDEN_SIZE + 1,)
@@ -97,7 +154,7 @@ def test_blocks_of_broken_markup():
     head = "<html><head>\n<title>no</title><meta name=x><template><p>no</p></template><script>no</script>\n"
     for rest in ("<article><p>a</p>b</article>", "<p>a</p>b", "a<p>b", "</head><p>a</p>b", "<body><p>a</p>b"):
         blocks = page_blocks(head + rest)
-        assert [b.text for b in blocks] == ["a", "b"] and not any("head" in b.path for b in blocks)
+        assert [b.text for b in blocks] == ["a", "b"] and not any(b.place.marks & mark_bit("head") for b in blocks)
 
 
 def test_formulas_are_part_of_their_paragraph():
