@@ -1,10 +1,10 @@
 """Exact deduplication by merging sorted runs of text digests in rounds.
 
-Every document falls into one of many runs by its id. A first aggregation reduces each run to one entry per
-distinct text; each round then merges ``FAN_IN`` neighbouring runs into one, keeping the largest document id
-and the number of copies, until one run is left. The winners travel back the same way. No key ever gathers
-more than ``FAN_IN`` rows after the first map-side combine, so a text that fills a third of the table costs
-no more than any other. Only digests and ids are moved, never texts.
+Every document falls into one of many runs by its id. Each run is sorted by digest and reduced to one entry per
+distinct text; each round then brings ``FAN_IN`` neighbouring runs together and merges them in one pass over their
+sorted entries, keeping the largest document id and the number of copies, until one run is left. The winners travel
+back the same way. No key ever gathers more than ``FAN_IN`` rows after the first combine, so a text that fills a third
+of the table costs no more than any other. Only digests and ids are moved, never texts.
 """
 
 from __future__ import annotations
@@ -34,21 +34,26 @@ def merge_runs(items: DataFrame, same: list[str], id_col: str) -> DataFrame:
     ``items`` is read more than once, so pass a stored table. Columns ``run`` and ``merged_run`` are used here.
     """
 
-    def merged(run: Column) -> Column:
+    def wider(run: Column) -> Column:
         return F.floor(run / FAN_IN).cast("int")
 
+    def merged(runs: DataFrame, winner: Column, copies: Column) -> DataFrame:
+        """One sorted pass over each run. A winner is a struct, which Spark can only compare in order, not by hashing."""
+        return runs.groupBy("run", *same).agg(F.max(winner).alias("winner"), copies.alias("group_size"))
+
     leaves = items.withColumn("run", F.pmod(F.xxhash64(id_col), F.lit(FAN_IN**ROUNDS)).cast("int"))
-    levels = [leaves.groupBy(*same, "run").agg(F.max(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))]
+    levels = [merged(leaves, F.struct(F.col(id_col).alias("keep_id")), F.count(F.lit(1)))]
     for _ in range(ROUNDS):
-        runs = levels[-1].withColumn("run", merged(F.col("run"))).groupBy(*same, "run")
-        levels.append(runs.agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")))
+        levels.append(merged(levels[-1].withColumn("run", wider(F.col("run"))), F.col("winner"), F.sum("group_size")))
 
     def hand_down(winners: DataFrame, entries: DataFrame) -> DataFrame:
-        above = winners.withColumnRenamed("run", "merged_run")
-        below = entries.select(*same, "run", merged(F.col("run")).alias("merged_run"))
-        return below.join(above, [*same, "merged_run"]).drop("merged_run")
+        above = winners.withColumnsRenamed({"run": "merged_run", "winner": "above"})
+        below = entries.select(*same, "run", "winner", wider(F.col("run")).alias("merged_run"))
+        both = below.join(above, [*same, "merged_run"])
+        return both.select(*same, "run", F.greatest("winner", "above").alias("winner"), "group_size")
 
-    return leaves.join(reduce(hand_down, reversed(levels[:-1]), levels[-1]), [*same, "run"]).drop("run")
+    winners = reduce(hand_down, reversed(levels[:-1]), levels[-1]).select(*same, "run", "winner.keep_id", "group_size")
+    return leaves.join(winners, [*same, "run"]).drop("run")
 
 
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -66,7 +71,10 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents of ``docs``, all columns, without exact copies: one row for each distinct text."""
+    """The documents of ``docs``, all columns, without exact copies: one row for each distinct text.
+
+    The one with the largest id stays; a null text counts as empty, and a null id is smaller than any other.
+    """
     marked = mark_copies(docs, id_col, text_col).filter("kept")
     return keep_listed(docs, marked.select("doc_id", "text_sha256"), id_col, text_col)
 

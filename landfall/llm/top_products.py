@@ -1,17 +1,19 @@
 """Exact nearest neighbours by inner product, reading sorted lists without random access.
 
 For every component there is a list of all candidates sorted by its value; a query reads each list from the end
-that adds most to its score. After some depth, what has been read gives every candidate a lower and an upper
-bound. Candidates whose upper bound lies under the k-th best lower bound can't qualify any more. Reading stops when
-few are left, and only for these the final scores are worked out.
+that adds most to its score. Every candidate has a lower bound, which counts what is unread at its worst, and rises
+with each entry read. Its upper bound counts what is unread like the entries read last. Candidates whose upper bound
+lies under the k-th best lower bound can't qualify any more and are left behind. A query stops reading when few are
+left, and only for these the final scores are worked out.
 
-Queries and candidates are dealt into blocks of fixed size, and each pair of blocks is one unit of work, so no task
+Queries and candidates are dealt into blocks of bounded size, and each pair of blocks is one unit of work, so no task
 holds more than two blocks at whatever size of the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,13 +21,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-QUERY_BLOCK, CANDIDATE_BLOCK = 4096, 8192
+QUERY_BLOCK = 4096
+#: A block of candidates has at most the first number of rows. Blocks are smaller where this occupies more tasks, but
+#: hardly ever under the second.
+CANDIDATE_BLOCK, SMALL_BLOCK = 65_536, 4096
 #: Queries that are answered in step within a block.
-QUERIES_AT_ONCE = 128
-#: The shares of the lists that are read before the bounds are compared.
-DEPTHS = (1 / 2, 3 / 4, 7 / 8, 1)
+QUERIES_AT_ONCE = 64
+#: The share of the lists that is read first; every further step doubles it.
+FIRST_DEPTH = 1 / 32
 #: Reading stops when at most this share of the candidates can still qualify.
-FEW_LEFT = 1 / 20
+FEW_LEFT = 1 / 100
+LARGEST = 2**63 - 1
+
+
+class Best(NamedTuple):
+    """The best candidates of one query, and how many entries of each list it took to find them."""
+
+    query_id: int
+    ids: np.ndarray
+    scores: np.ndarray
+    depth: int
 
 
 class SortedLists:
@@ -36,50 +51,47 @@ class SortedLists:
         self.ids, self.vectors = ids[order], vectors[order]
         by_value = np.argsort(self.vectors, axis=0, kind="stable")
         self.ascending = np.take_along_axis(self.vectors, by_value, axis=0)
-        self.place = np.empty_like(by_value)
-        np.put_along_axis(self.place, by_value, np.arange(len(ids))[:, None], axis=0)
+        self.place = np.empty(by_value.shape, np.int32)
+        np.put_along_axis(self.place, by_value, np.arange(len(ids), dtype=np.int32)[:, None], axis=0)
 
-    def bounds(self, queries: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """The lowest and highest possible score of each candidate for each query, after ``depth`` entries of each list."""
+    def best(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[Best]:
+        """For each query its ``k`` best candidates; equal scores go to smaller ids."""
         size = len(self.ids)
-        low = high = np.zeros((len(queries), size), self.vectors.dtype)
-        for weights, read, next_value, last_value in (
-            (np.maximum(queries, 0), self.place >= size - depth, self.ascending[size - depth], self.ascending[0]),
-            (np.minimum(queries, 0), self.place < depth, self.ascending[depth - 1], self.ascending[-1]),
-        ):
-            known = weights @ np.where(read, self.vectors, 0).T
-            unread = (~read).T.astype(self.vectors.dtype)
-            low = low + known + (weights * last_value) @ unread
-            high = high + known + (weights * next_value) @ unread
-        return low, high
-
-    def best(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each query its id, and the ids and scores of its ``k`` best candidates; equal scores go to smaller ids."""
-        size, open_queries = len(self.ids), np.arange(len(queries))
-        for share in DEPTHS:
-            low, high = self.bounds(queries[open_queries], max(1, int(size * share)))
-            own = self.ids == query_ids[open_queries, None]
-            low[own] = high[own] = -np.inf
-            needed = np.partition(low, -k, axis=1)[:, -k] if size > k else np.full(len(low), -np.inf)
-            left = (high >= needed[:, None]) & ~own
-            done = left.sum(axis=1) <= max(4 * k, size * FEW_LEFT) if share < 1 else np.ones(len(left), bool)
+        # Each component counts twice: a positive weight reads its list from the top, a negative one from the bottom.
+        weights = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
+        worst = np.hstack([self.ascending[0], self.ascending[-1]])
+        # Sums are rounded, so bounds this close count as equal.
+        rounding = np.abs(queries) @ np.abs(self.ascending[[0, -1]]).max(axis=0) * 2.0**-40
+        low = np.repeat((weights @ worst)[:, None], size, axis=1)
+        low[self.ids == query_ids[:, None]] = -np.inf
+        asking, left, read = np.arange(len(queries)), np.arange(size), 0
+        while len(asking):
+            depth = min(size, max(k, read * 2, int(size * FIRST_DEPTH)))
+            place, vectors = self.place[left], self.vectors[left]
+            fresh = np.hstack([(place < size - read) & (place >= size - depth), (place >= read) & (place < depth)])
+            low += weights[asking] @ np.where(fresh, np.hstack([vectors, vectors]) - worst, 0).T
+            unread = np.hstack([place < size - depth, place >= depth]).astype(float)
+            last_read = np.hstack([self.ascending[size - depth], self.ascending[depth - 1]])
+            high = low + (weights[asking] * (last_read - worst)) @ unread.T
+            needed = np.partition(low, -k, axis=1)[:, -k] if low.shape[1] > k else np.full(len(low), -np.inf)
+            can_win = (high >= (needed - 2 * rounding[asking])[:, None]) & (low > -np.inf)
+            done = (can_win.sum(axis=1) <= max(4 * k, size * FEW_LEFT)) | (depth == size)
             for at in np.flatnonzero(done):
-                query = open_queries[at]
-                chosen = np.flatnonzero(left[at])
-                scores = self.vectors[chosen] @ queries[query]
-                top = np.argsort(-scores, kind="stable")[:k]
-                yield query_ids[query], self.ids[chosen[top]], scores[top]
-            open_queries = open_queries[~done]
-            if not len(open_queries):
-                return
+                query, chosen = asking[at], left[can_win[at]]
+                scores = exact_products(self.vectors[chosen], queries[query])
+                top = np.argsort([-s for s in scores], kind="stable")[:k]
+                yield Best(query_ids[query], self.ids[chosen[top]], scores[top], depth)
+            still = can_win[~done].any(axis=0)
+            asking, left, low, read = asking[~done], left[still], low[~done][:, still], depth
 
 
-def exact_type(*matrices: np.ndarray) -> type:
-    """The smallest floating-point type in which all inner products of whole numbers in these matrices are exact."""
-    largest = np.prod([float(np.abs(m).max(initial=0)) for m in matrices]) * matrices[0].shape[1]
-    if largest >= 2**53:
-        raise OverflowError("inner products of these vectors are too large to be exact")
-    return np.float32 if largest < 2**24 else np.float64
+def exact_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of whole numbers without rounding; one beyond 64 bits becomes the nearest number that fits."""
+    if float(np.abs(vectors).max(initial=0)) * float(np.abs(query).max(initial=0)) * len(query) < 2.0**62:
+        return vectors.astype(np.int64) @ query.astype(np.int64)
+    whole = [int(x) for x in query]
+    sums = [sum(int(x) * y for x, y in zip(v, whole, strict=True)) for v in vectors]
+    return np.array([max(-LARGEST - 1, min(LARGEST, s)) for s in sums], np.int64)
 
 
 def matrix(vectors: pd.Series, width: int) -> np.ndarray:
@@ -95,7 +107,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str =
     ``score``; fewer rows where there are fewer candidates. Equal scores are ranked by smaller id. Rows with a null
     id, or a vector that is null or holds a null, a NaN or an infinity, take no part. Shorter vectors are compared as
     if filled up with zeros. Rows that share an id are never neighbours of each other, and a repeated query row
-    is answered once. Other columns are ignored.
+    is answered once. A score beyond 64 bits becomes the nearest number that fits. Other columns are ignored.
     """
     vector = F.col(vector_col)
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -103,7 +115,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str =
     rows = usable.select(F.col(id_col).alias("id"), vector.alias("vector"), is_query.alias("asks"))
     queries = rows.filter("asks").dropDuplicates(["id"]).select("id", "vector")
     candidates = rows.select("id", "vector")
-    blocks = [max(1, -(-df.count() // size)) for df, size in ((queries, QUERY_BLOCK), (candidates, CANDIDATE_BLOCK))]
+    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked, others = queries.count(), candidates.count()
+    blocks = max(1, -(-asked // QUERY_BLOCK)), max(1, -(-others // CANDIDATE_BLOCK), min(partitions, others // SMALL_BLOCK))
 
     def dealt(df: DataFrame, own: int, other: int) -> DataFrame:
         names = ("query_block", "candidate_block") if own == 0 else ("candidate_block", "query_block")
@@ -115,11 +129,10 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str =
         if len(queries) and len(candidates):
             width = max(queries["vector"].map(len).max(), candidates["vector"].map(len).max(), 1)
             asked, others = matrix(queries["vector"], width), matrix(candidates["vector"], width)
-            kind = exact_type(asked, others)
-            lists, ids, asked = SortedLists(candidates["id"].to_numpy(), others.astype(kind)), queries["id"].to_numpy(), asked.astype(kind)
+            lists, ids = SortedLists(candidates["id"].to_numpy(), others), queries["id"].to_numpy()
             for first in range(0, len(ids), QUERIES_AT_ONCE):
                 some = slice(first, first + QUERIES_AT_ONCE)
-                found += [pd.DataFrame({"query_id": q, "vec_id": c, "score": s.astype("int64")}) for q, c, s in lists.best(ids[some], asked[some], k)]
+                found += [pd.DataFrame({"query_id": b.query_id, "vec_id": b.ids, "score": b.scores}) for b in lists.best(ids[some], asked[some], k)]
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
     units, partitions = ["query_block", "candidate_block"], 4 * blocks[0] * blocks[1]

@@ -31,6 +31,20 @@ def test_exact_copies(spark):
     assert mark_copies(documents(spark)).count() == len(ROWS)
 
 
+def test_copies_equal_plain_grouping_and_are_found_in_sorted_runs(spark):
+    rng = random.Random(9)
+    rows = [(i, rng.choice(["same", "x" * rng.randrange(40), f"text {rng.randrange(900)}"])) for i in range(4000)]
+    groups = {}
+    for i, text in rows:
+        groups.setdefault(text, []).append(i)
+    marked = mark_copies(documents(spark, rows))
+    found = {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in marked.collect()}
+    assert found == {i: (max(groups[t]), len(groups[t]), i == max(groups[t]), hashlib.sha256(t.encode()).hexdigest()) for i, t in rows}
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortAggregate") >= 8 and "HashAggregate" not in plan
+    assert "Python" not in plan and "Arrow" not in plan and "Pandas" not in plan
+
+
 def test_dropping_copies_keeps_columns_and_one_row_for_each_text(spark):
     left = drop_copies(documents(spark))
     assert left.columns == ["doc_id", "text", "keep_id", "run", "digest"]

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from landfall.llm import block_labeller
 from landfall.llm.block_labeller import HIDDEN_SIZE, INPUTS, Network, article_labels, extract_articles
 from landfall.llm.html_blocks import mark_bit, page_blocks
-from landfall.llm.queries import URL_RULES
-from landfall.llm.top_products import top_products
+from landfall.llm.queries import URL_RULES, nearest_vectors
+from landfall.llm.top_products import SortedLists, top_products
 from landfall.llm.url_rules import UrlRule, judge_urls
 from landfall.llm.warc import archive_pages
 
@@ -186,3 +186,32 @@ def test_search_matches_all_products(spark):
             assert sorted(found.pop(i)) == [(n, j, -s) for n, (s, j) in enumerate(best, 1)]
     assert not found
     assert top_products(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_search_leaves_lists_unread_where_few_vectors_stand_out():
+    rng = np.random.default_rng(3)
+    vectors = np.floor(rng.exponential(20, (20_000, 8)) ** 2) * rng.choice([-1, 1], (20_000, 8))
+    queries = np.floor(rng.normal(0, 50, (30, 8)))
+    for found, query in zip(sorted(SortedLists(np.arange(20_000), vectors).best(np.arange(-30, 0), queries, 5)), queries, strict=True):
+        scores = (vectors @ query).astype(int)
+        expected = np.lexsort((np.arange(20_000), -scores))[:5]
+        assert found.ids.tolist() == expected.tolist() and found.scores.tolist() == scores[expected].tolist()
+        assert found.depth <= 20_000 / 2
+
+
+def test_large_values_have_exact_scores(spark):
+    rows = [(0, [2.0**33, 1.0]), (1, [2.0**29, 3.0]), (2, [2.0**29, 1.0]), (3, [2.0**62, 0.0]), (4, [-(2.0**62), 5.0])]
+    found = top_products(spark.createDataFrame(rows, "vec_id long, vector array<double>"), F.col("vec_id") == 0).collect()
+    assert [(r.vec_id, r.score) for r in sorted(found, key=lambda r: r["rank"])] == [(3, 2**63 - 1), (1, 2**62 + 3), (2, 2**62 + 1), (4, -(2**63))]
+
+
+def test_nearest_vectors_of_a_store(spark, odd_store):
+    """The query's own steps: components as multiples of 1/256, rounded down, and every fiftieth vector as a query."""
+    rows = [r for r in spark.read.parquet(f"{odd_store}/embeddings.parquet").select("vec_id", "embedding").collect() if r.vec_id is not None]
+    usable = [(r.vec_id, np.floor(np.array(r.embedding, float) * 256)) for r in rows if r.embedding and None not in r.embedding and np.isfinite(np.array(r.embedding, float)).all()]
+    expected = set()
+    for i, v in {i: v for i, v in reversed(usable) if i % 50 == 0}.items():
+        best = sorted((-int(v[: len(w)] @ w[: len(v)]), j) for j, w in usable if j != i)[:5]
+        expected |= {(i, n, -s) for n, (s, _) in enumerate(best, 1)}
+    found = nearest_vectors(spark, odd_store).collect()
+    assert expected and {(r.query_id, r["rank"], r.score) for r in found} == expected
