@@ -7,6 +7,9 @@ for; every job reads whole tables and lets Spark push the folder and file filter
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from landfall.functions.fields import field_value
 from landfall.functions.dates import date_to_timestamp, iso_string_to_date, timestamp_to_date
 from landfall.functions.parse import parse_date, parse_double, parse_long
 from landfall.functions.text import blank_to_null, normalize_text, trim_text
-from landfall.operators import audits
+from landfall.operators import audits, repair, stays
 from landfall.operators.clean import FAILURE_SCHEMA, normalize_columns, output_name, typed_columns
 from landfall.operators.filters import R3, filter_line_type, known_filter, line_type_is_x
 from landfall.plans.ingest import BatchRequest, clean_table, load_table, run_files, table_lines
@@ -165,6 +168,52 @@ def resent_lines(spark: SparkSession, store: str, instant=CURRENT) -> DataFrame:
     return audits.resent_lines(landing_store(spark, store), instant)
 
 
+def repaired_records(spark: SparkSession, store: str, instant=CURRENT) -> DataFrame:
+    """Records of every table folder that a line break inside quotes has split, put together again."""
+    landing = landing_store(spark, store)
+    lines = audits.folder_lines(landing, audits.folder_table(landing, [LANDING]), instant)
+    return repair.repaired_records(lines, DEFAULT_SEP, SEP_BY_SOURCE)
+
+
+# ---- stays and acts over all sources ------------------------------------------------------------------
+
+def typed_records(landing: Landing, table_name: str, columns: list[str], instant=CURRENT, root: str = LANDING) -> DataFrame:
+    """``columns`` of a table's records in every source of ``root``, each typed by its own folder's sidecar.
+
+    Also returns ``line_id``. A column that a source does not have is null there.
+    """
+    cat = landing.catalog()
+    parts = []
+    for source in sorted({r.source for r in cat.sidecars if r.root == root and r.table_name == table_name}):
+        (spec,) = catalog.table_specs(cat, InputRoot(root, source), [table_name])
+        parsed = parse_lines(table_lines(landing, spec, instant), SEP_BY_SOURCE.get(source, DEFAULT_SEP))
+        typed = records(parsed, spec.names, keep=["line_id"]).select("line_id", *typed_columns(spec.columns))
+        parts.append(typed.select("line_id", *(F.col(c) if c in typed.columns else F.lit(None).alias(c) for c in columns)))
+    if not parts:
+        raise FileNotFoundError(f"no source of {root} has a sidecar for {table_name}")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def act_stays(spark: SparkSession, store: str) -> DataFrame:
+    """Each billed act with the latest stay of its patient that began on or before it."""
+    landing = landing_store(spark, store)
+    return stays.act_stays(
+        typed_records(landing, "vACTE", ["id_rp_pers", "date_acte"]), typed_records(landing, "vSEJOUR", ["id_rp_pers", "date_entree", "num_sejour"])
+    )
+
+
+def overlapping_stays(spark: SparkSession, store: str) -> DataFrame:
+    """Patients who are recorded in two hospital stays at the same time."""
+    columns = ["id_rp_pers", "num_sejour", "date_entree", "date_sortie"]
+    return stays.overlapping_stays(typed_records(landing_store(spark, store), "vSEJOUR", columns))
+
+
+def bed_census(spark: SparkSession, store: str, first_day: dt.date = dt.date(2024, 1, 1), last_day: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
+    """The occupied beds of every establishment, night by night."""
+    columns = ["id_rp_ej", "num_sejour", "date_entree", "date_sortie"]
+    return stays.bed_census(typed_records(landing_store(spark, store), "vSEJOUR", columns), first_day, last_day)
+
+
 # ---- filters and cleaning on one folder -------------------------------------------------------------
 
 def filter_line_type_job(spark: SparkSession, store: str, folder: str = "landing/south/vSEJOUR",

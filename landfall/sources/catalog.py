@@ -84,7 +84,8 @@ def column_specs(sidecars: DataFrame, overrides: dict[str, str] | None = None) -
         "meta_path", "root", "source", "table_name", F.posexplode(kept).alias("pos", "spec")
     )
     # Trailing empty fields count as missing, as with a JVM String.split.
-    fields = F.split(F.regexp_replace(F.col("spec.text"), r"\|+\z", ""), r"\|", -1)
+    filled = F.nullif(F.regexp_replace(F.col("spec.text"), r"\|+\z", ""), F.lit(""))
+    fields = F.split(filled, r"\|", -1)
     name = trim_text(F.get(fields, 0))
     declared = F.lower(trim_text(F.get(fields, 1)))
     fmt = trim_text(F.get(fields, 2))

@@ -109,15 +109,16 @@ def raw_count_totals(spark: SparkSession, output: str) -> DataFrame:
 def quarantine_handler(landing: Landing, output: str, roots: list[str], sep: str = DEFAULT_SEP,
                        sep_by_source: dict[str, str] | None = None):
     """Malformed lines of each arrived data file of the given roots, checked against its folder's first
-    sidecar."""
-    folders = audits.folder_table(landing, roots)
+    sidecar. Sidecars are read anew in every micro-batch, so folders that appear later are checked too."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        store = landing.reopened()
+        folders = audits.folder_table(store, roots)
         files = _data_files(batch).join(
             folders.select("root", "source", "table_name", "n_columns", "names", "date_columns"),
             ["root", "source", "table_name"],
         )
-        lines = lines_of(landing.reopened(), files, ["source", "table_name", "file_name", "n_columns", "names", "date_columns"])
+        lines = lines_of(store, files, ["source", "table_name", "file_name", "n_columns", "names", "date_columns"])
         parsed = parse_lines(lines, sep, sep_by_source).withColumn("status", line_status(F.col("n_columns")))
         _write_batch(audits.malformed_lines(parsed), output, batch_id)
 

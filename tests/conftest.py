@@ -38,6 +38,11 @@ def odd_store() -> str:
     return os.path.join(_data_dir(), "odd")
 
 
+@pytest.fixture(params=["store", "odd_store"])
+def any_store(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture()
 def workdir(tmp_path) -> str:
     return str(tmp_path)

@@ -45,6 +45,11 @@ def test_dirty_sidecar_lines(spark):
     assert issues == {(1, "unknown_type"), (2, "unknown_type"), (6, "unknown_date_format"), (9, "dot_in_name")}
 
 
+def test_a_line_of_bars_has_no_name(spark):
+    got = catalog.catalog_columns(sidecars(spark, [("r/s/T/T.meta", "A|String\n|\n||\n|String")])).orderBy("ordinal").collect()
+    assert [(r.name, r.type, r.valid) for r in got] == [("A", "string", True), (None, None, False), (None, None, False), ("", "string", True)]
+
+
 @pytest.mark.parametrize("line,issue", [("D|Date", "missing_date_format"), ("N", "missing_type")])
 def test_broken_sidecar_refuses_to_load(spark, line, issue):
     sc = sidecars(spark, [("r/s/T/T.meta", f"A|String\n{line}\n")])

@@ -1,48 +1,10 @@
 """Scan-based jobs checked against the plain-Python scanner over the whole small stores."""
 
 import collections
-import datetime as dt
-
-import pandas as pd
-import pytest
 
 from landfall.plans import jobs
 from tests import brute
-
-CURRENT = dt.datetime(2024, 7, 1)
-
-
-def load(store):
-    files = pd.read_parquet(f"{store}/data_files.parquet")
-    lines = pd.read_parquet(f"{store}/data_lines.parquet")
-    metas = pd.read_parquet(f"{store}/meta_files.parquet")
-    return files, lines, metas
-
-
-def first_specs(metas):
-    out = {}
-    for _, m in metas.sort_values("meta_path").iterrows():
-        key = (m.root, m.source, m.table_name)
-        if key in out:
-            continue
-        cols = []
-        for line in m.content.split("\n"):
-            if brute.java_trim(line) == "" or line.startswith("#"):
-                continue
-            cols.append(brute.java_trim(line.rstrip("|").split("|")[0]))
-        out[key] = cols
-    return out
-
-
-def current_files(files, at=CURRENT):
-    f = files[(files.received_at <= at) & (files.removed_at.isna() | (files.removed_at > at))]
-    return f[f.file_name.str.endswith(".csv")]
-
-
-@pytest.fixture(params=["store", "odd_store"])
-def any_store(request):
-    return request.getfixturevalue(request.param)
-
+from tests.stores import current_files, first_specs, load
 
 def expected_counts(store):
     files, lines, metas = load(store)
@@ -128,19 +90,51 @@ def test_filter_line_type_is_exact(spark, any_store):
     kept = jobs.filter_line_type_job(spark, any_store)
     assert {r.line_id for r in kept.collect()} == {r.line_id for r in scan.collect() if r.LINE_TYPE == "X"}
     named = jobs.filter_named_job(spark, any_store)
-    per = collections.Counter(r.filter_name for r in named.collect())
-    total = jobs.csv_scan(spark, any_store).count()
-    assert per["none"] == per["r3"] == per["R4"] == total and per["R3"] <= total
+    kept = collections.defaultdict(set)
+    for r in named.collect():
+        kept[r.filter_name].add(r.line_id)
+    scanned = jobs.csv_scan(spark, any_store).collect()
+    all_ids, typed_x = {r.line_id for r in scanned}, {r.line_id for r in scanned if r.LINE_TYPE == "X"}
+    assert kept == {"none": all_ids, "r3": all_ids, "R4": all_ids, "R3": typed_x} and 0 < len(typed_x) < len(all_ids)
 
 
-def test_header_and_lenient_audits(spark, any_store):
-    for r in jobs.lenient_date_audit(spark, any_store).collect():
-        assert r.value == brute.parse_date(r.text) and r.text != r.value.strftime("%Y-%m-%d").rjust(10, "0")
-    files, lines, metas = load(any_store)
+def kept_records(store):
+    """(line_id, source, table, sidecar content lines, trimmed values) of every record that a load keeps."""
+    files, lines, metas = load(store)
     specs = first_specs(metas)
-    headers = jobs.header_lines_loaded(spark, any_store).collect()
-    by_id = lines.set_index("line_id").line
-    for r in headers:
-        sep = "|" if r.source == "west" else ";"
-        fields = [brute.java_trim(brute.value(x)) for x in brute.split_fields(brute.strip_cr(by_id[r.line_id]), sep)]
-        assert fields == specs[("landing", r.source, r.table_name)]
+    f = current_files(files)
+    folders = {r.file_id: (r.root, r.source, r.table_name) for r in f[f.root == "landing"].itertuples()}
+    for r in lines[lines.file_id.isin(folders)].itertuples():
+        key, text = folders[r.file_id], brute.strip_cr(r.line)
+        if key in specs and not brute.is_blank(text):
+            raw = brute.split_fields(text, "|" if key[1] == "west" else ";")
+            if len(raw) == len(specs[key]):
+                yield r.line_id, key, specs[key], [brute.java_trim(brute.value(x)) for x in raw]
+
+
+def date_columns(metas):
+    """For each folder the places of its date columns with the one known format, and their names."""
+    found = {}
+    for m in metas.sort_values("meta_path").itertuples():
+        columns = [line.rstrip("|").split("|") for line in m.content.split("\n") if brute.java_trim(line) != "" and not line.startswith("#")]
+        fields = [[brute.java_trim(x) for x in c] for c in columns]
+        found.setdefault((m.root, m.source, m.table_name), [
+            (i, c[0].lower()) for i, c in enumerate(fields) if len(c) > 2 and c[1].lower() == "date" and c[2] == "YYYY-MM-DD"
+        ])
+    return found
+
+
+def test_header_and_lenient_audits(spark, any_store):
+    dates = date_columns(load(any_store)[2])
+    headers, lenient = set(), set()
+    for line_id, key, names, values in kept_records(any_store):
+        if values == names:
+            headers.add(line_id)
+        for at, column in dates[key]:
+            text = brute.normalize(values[at])
+            day = brute.parse_date(text)
+            if day is not None and text != day.isoformat():
+                lenient.add((line_id, column, text, day))
+    assert {r.line_id for r in jobs.header_lines_loaded(spark, any_store).collect()} == headers and headers
+    found = {(r.line_id, r.column, r.text, r.value) for r in jobs.lenient_date_audit(spark, any_store).collect()}
+    assert found == lenient and lenient

@@ -15,20 +15,25 @@ LINES = "line_id bigint, file_id bigint, line_no bigint, line string"
 DAY = dt.datetime(2024, 1, 1)
 
 
-def land(spark, store, file_id, lines):
+def declare(spark, store, table, content):
+    """Another writer adds a table folder with its sidecar."""
+    meta = [(f"land/007/{table}/{table}.meta", "land", "007", table, f"{table}.meta", content, DAY)]
+    columns = "meta_path string, root string, source string, table_name string, file_name string, content string, modified_at timestamp_ntz"
+    spark.createDataFrame(meta, columns).write.mode("append").parquet(f"{store}/meta_files.parquet")
+
+
+def land(spark, store, file_id, lines, table="t"):
     """Another writer adds a file: its lines first, then its arrival."""
     rows = [(file_id * 100 + i, file_id, i, line) for i, line in enumerate(lines)]
     spark.createDataFrame(rows, LINES).write.mode("append").parquet(f"{store}/data_lines.parquet")
-    row = (file_id, "land", "007", "t", f"f{file_id}.csv", None, DAY, None)
+    row = (file_id, "land", "007", table, f"f{file_id}.csv", None, DAY, None)
     spark.createDataFrame([row], FILES).write.mode("append").parquet(f"{store}/data_files.parquet")
 
 
 @pytest.fixture()
 def growing_store(spark, workdir):
     store = f"{workdir}/store"
-    meta = [("land/007/t/t.meta", "land", "007", "t", "t.meta", "ID_RP_PERS\nNAME|String\nD|Date|YYYY-MM-DD\n", DAY)]
-    columns = "meta_path string, root string, source string, table_name string, file_name string, content string, modified_at timestamp_ntz"
-    spark.createDataFrame(meta, columns).write.parquet(f"{store}/meta_files.parquet")
+    declare(spark, store, "t", "ID_RP_PERS\nNAME|String\nD|Date|YYYY-MM-DD\n")
     land(spark, store, 1, ["1;a;2024-01-01"])
     return store
 
@@ -71,3 +76,28 @@ def test_sources_named_like_numbers_stay_text(spark, growing_store, workdir, mon
     found = jobs.malformed_lines(spark, growing_store, output=f"{workdir}/out").collect()
     assert sorted((r.source, r.n_fields) for r in found) == [("007", 1), ("007", 4)]
     assert os.path.isdir(f"{workdir}/out/_malformed/source=007/table_name=t")
+
+
+def test_quarantine_sees_folders_that_appear_while_it_runs(spark, growing_store, workdir):
+    handler = stream.quarantine_handler(Landing.from_store(spark, growing_store), f"{workdir}/out", ["land"])
+    land(spark, growing_store, 2, ["only one field", "1;a;2024-01-01;extra", "", "2;b;2024-01-02"])
+    run_once(spark, growing_store, handler, workdir)
+    declare(spark, growing_store, "late", "A|String\nB|String\n")
+    land(spark, growing_store, 3, ["1;2", "1;2;3"], table="late")
+    run_once(spark, growing_store, handler, workdir)
+    found = {tuple(r) for r in stream.read_output(spark, f"{workdir}/out").collect()}
+    assert found == {
+        (200, "007", "t", "f2.csv", 0, 1, 3, "only one field"), (201, "007", "t", "f2.csv", 1, 4, 3, "1;a;2024-01-01;extra"),
+        (301, "007", "late", "f3.csv", 1, 3, 2, "1;2;3"),
+    }
+
+
+def test_conversion_failures_add_up_over_batches(spark, growing_store, workdir):
+    landing = Landing.from_store(spark, growing_store)
+    spec = jobs.folder_spec(landing, "land/007/t")
+    handler = stream.failure_count_handler(landing, spec, f"{workdir}/out")
+    run_once(spark, growing_store, handler, workdir)
+    land(spark, growing_store, 2, ["x;b;2024-01-02", "2; ;n/a", "3;c;", "too;few"])
+    run_once(spark, growing_store, handler, workdir)
+    totals = [tuple(r) for r in stream.failure_count_totals(spark, f"{workdir}/out", spec).collect()]
+    assert totals == [("id_rp_pers", "long", 4, 1), ("name", "string", 3, 0), ("d", "date", 3, 1)]
