@@ -178,15 +178,16 @@ def is_data_file(file_name: Column) -> Column:
 def file_ranges(files: DataFrame, by: str = "table_name") -> dict[str, list[tuple[int, int]]]:
     """For each value of ``by``, at most ``FILE_RANGES`` ranges that hold all its file ids.
 
-    However many files there are, this is a short summary; where ids lie far apart, the gaps stay out.
+    However many files there are, this is a short summary; where ids lie far apart, the gaps stay out. The span of all
+    ids is read first and cut evenly, so that no table has to be joined with its own bounds.
     """
     ids = files.select(F.col(by).alias("key"), "file_id")
-    spans = ids.groupBy("key").agg(F.min("file_id").alias("low"), F.max("file_id").alias("high"))
-    offset, width = (F.col(c).cast("double") - F.col("low").cast("double") for c in ("file_id", "high"))
-    ranges = (
-        ids.join(spans, "key").groupBy("key", F.floor(offset * FILE_RANGES / (width + 1)).alias("part"))
-        .agg(F.min("file_id").alias("first"), F.max("file_id").alias("last"))
-    )
+    low, high = ids.agg(F.min("file_id"), F.max("file_id")).first()
+    if low is None:
+        return {}
+    offset = F.col("file_id").cast("double") - float(low)
+    part = F.floor(offset * (FILE_RANGES / (float(high) - float(low) + 1)))
+    ranges = ids.groupBy("key", part.alias("part")).agg(F.min("file_id").alias("first"), F.max("file_id").alias("last"))
     found: dict[str, list[tuple[int, int]]] = {}
     for r in ranges.collect():
         found.setdefault(r.key, []).append((r["first"], r["last"]))

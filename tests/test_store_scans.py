@@ -6,6 +6,7 @@ from landfall.plans import jobs
 from tests import brute
 from tests.stores import current_files, first_specs, load
 
+
 def expected_counts(store):
     files, lines, metas = load(store)
     specs = first_specs(metas)
