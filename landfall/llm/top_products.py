@@ -28,9 +28,9 @@ CANDIDATE_BLOCK, SMALL_BLOCK = 65_536, 4096
 #: Queries that are answered in step within a block.
 QUERIES_AT_ONCE = 64
 #: The share of the lists that is read first; every further step doubles it.
-FIRST_DEPTH = 1 / 32
+FIRST_DEPTH = 1 / 8
 #: Reading stops when at most this share of the candidates can still qualify.
-FEW_LEFT = 1 / 100
+FEW_LEFT = 1 / 20
 LARGEST = 2**63 - 1
 
 
