@@ -17,7 +17,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.clean import failure_metrics, failure_rows, output_name, typed_with_text
@@ -34,12 +34,14 @@ log = logging.getLogger(__name__)
 SKIP, LOAD = "skip", "load"
 
 
+def in_folders(spec: TableSpec) -> Column:
+    """Whether a file lies in one of the folders that hold the table."""
+    return InputRoot(spec.root, spec.source).contains(F.col("root"), F.col("source")) & (F.col("table_name") == spec.table_name)
+
+
 def table_files(landing: Landing, spec: TableSpec, instant=None) -> DataFrame:
     """The data files a load of ``spec`` reads at ``instant``."""
-    cond = (F.col("root") == spec.root) & (F.col("table_name") == spec.table_name)
-    if spec.source is not None:
-        cond = cond & (F.col("source") == spec.source)
-    return landing.data_files_at(instant).filter(cond)
+    return landing.data_files_at(instant).filter(in_folders(spec))
 
 
 def table_lines(landing: Landing, spec: TableSpec, instant=None, file_columns: list[str] | None = None,
@@ -134,7 +136,10 @@ def raw_line_counts(landing: Landing, specs: list[TableSpec], instant=None) -> d
 
 @dataclass(frozen=True)
 class BatchRequest:
-    """One batch invocation. Relative roots resolve under the ``base`` given to ``run_batch``."""
+    """One batch invocation. Relative roots resolve under the ``base`` given to ``run_batch``.
+
+    ``input_root`` and ``tables`` may hold patterns (see ``InputRoot``); a name without any is exact.
+    """
 
     input_root: str
     output_root: str

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.parse import DATE_FORMAT, DATE_FORMAT_TOKEN
 from landfall.functions.text import trim_text
-from landfall.sources.landing import InputRoot
+from landfall.sources.landing import InputRoot, matches
 
 log = logging.getLogger(__name__)
 
@@ -304,6 +304,8 @@ def table_specs(
 ) -> list[TableSpec]:
     """The tables a run over ``input_root`` loads, in ascending path of the sidecar each one uses.
 
+    ``tables`` are names or patterns; a table that several of them match is loaded once.
+
     With a wildcard root a table name found in several sources is one table, described by its first
     sidecar by full path and read from every source's folder of that name. With ``check`` any error line
     in a used sidecar raises SidecarError before anything is loaded.
@@ -312,9 +314,9 @@ def table_specs(
     sources: dict[str, set[str]] = {}
     spec_lists: dict[str, set] = {}
     for r in cat.sidecars:
-        if r.root != input_root.root or (input_root.source is not None and r.source != input_root.source):
+        if not input_root.holds(r.root, r.source):
             continue
-        if tables is not None and r.table_name not in tables:
+        if tables is not None and not any(matches(r.table_name, wanted) for wanted in tables):
             continue
         used_paths.setdefault(r.table_name, r.meta_path)
         sources.setdefault(r.table_name, set()).add(r.source)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -37,9 +38,26 @@ FILE_RANGES = 64
 NAME_BITS = 48
 
 
+# What a pattern puts for any characters, for one, and for one of those listed, all within one folder name.
+PATTERN_PART = re.compile(r"\*|\?|\[[^\]]+\]")
+
+
+def name_pattern(text: str) -> str:
+    """The regular expression, for Python and Spark, of the whole folder names that match ``text``."""
+    parts, at = [], 0
+    for mark in PATTERN_PART.finditer(text):
+        listed = "[" + re.escape(mark[0][1:-1]).replace(r"\-", "-") + "]"
+        parts += [re.escape(text[at : mark.start()]), {"*": "[^/]*", "?": "[^/]"}.get(mark[0], listed)]
+        at = mark.end()
+    return "".join(parts) + re.escape(text[at:])
+
+
 @dataclass(frozen=True)
 class InputRoot:
-    """``root/source`` names one source; ``root/*`` spans all sources of ``root``."""
+    """``root/source`` names one source, ``root/*`` spans all sources of ``root``; both parts may be patterns.
+
+    In a pattern ``*`` stands for any characters, ``?`` for one and ``[ab]`` for one of those listed.
+    """
 
     root: str
     source: str | None
@@ -54,12 +72,32 @@ class InputRoot:
 
     @property
     def label(self) -> str:
-        """The name of the run's report folder: the source, or 'all' for a wildcard."""
+        """The name of the run's report folder: the last part as given, or 'all' for every source."""
         return ALL_LABEL if self.source is None else self.source
 
     def contains(self, root: Column, source: Column) -> Column:
-        cond = root == F.lit(self.root)
-        return cond if self.source is None else cond & (source == F.lit(self.source))
+        cond = name_is(root, self.root)
+        return cond if self.source is None else cond & name_is(source, self.source)
+
+    def holds(self, root: str, source: str) -> bool:
+        return matches(root, self.root) and (self.source is None or matches(source, self.source))
+
+
+def is_pattern(text: str) -> bool:
+    return PATTERN_PART.search(text) is not None
+
+
+def matches(name: str, wanted: str) -> bool:
+    return re.fullmatch(name_pattern(wanted), name) is not None if is_pattern(wanted) else name == wanted
+
+
+def whole_name(wanted: str) -> str:
+    """``name_pattern`` for Spark, which looks for a pattern anywhere in a text."""
+    return rf"\A{name_pattern(wanted)}\z"
+
+
+def name_is(name: Column, wanted: str) -> Column:
+    return name.rlike(whole_name(wanted)) if is_pattern(wanted) else name == F.lit(wanted)
 
 
 def as_instant(value: str | dt.datetime | None) -> dt.datetime | None:

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.operators import audits
 from landfall.operators.clean import failure_metrics, output_name
-from landfall.plans.ingest import clean_table
+from landfall.plans.ingest import clean_table, in_folders
 from landfall.sources.catalog import TableSpec
 from landfall.sources.delimited import DEFAULT_SEP, line_status, parse_lines
 from landfall.sources.landing import Landing, is_data_file, lines_of
@@ -70,12 +70,8 @@ def read_output(spark: SparkSession, output: str) -> DataFrame:
 
 def ingest_handler(landing: Landing, spec: TableSpec, output: str, sep: str = DEFAULT_SEP):
     """Typed records of every well-formed line of each arrived file of one table, with its file name."""
-    folder = (F.col("root") == spec.root) & (F.col("table_name") == spec.table_name)
-    if spec.source is not None:
-        folder = folder & (F.col("source") == spec.source)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = lines_of(landing.reopened(), _data_files(batch, folder), ["file_name"])
+        lines = lines_of(landing.reopened(), _data_files(batch, in_folders(spec)), ["file_name"])
         typed = clean_table(parse_lines(lines, sep), spec, keep=["file_name"])
         _write_batch(typed.select("file_name", *[F.col(f"`{output_name(c)}`") for c in spec.columns]), output, batch_id)
 
@@ -127,12 +123,8 @@ def quarantine_handler(landing: Landing, output: str, roots: list[str], sep: str
 
 def failure_count_handler(landing: Landing, spec: TableSpec, output: str, sep: str = DEFAULT_SEP):
     """Per micro-batch, the conversion failure counts of each output column of one table."""
-    folder = (F.col("root") == spec.root) & (F.col("table_name") == spec.table_name)
-    if spec.source is not None:
-        folder = folder & (F.col("source") == spec.source)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = lines_of(landing.reopened(), _data_files(batch, folder))
+        lines = lines_of(landing.reopened(), _data_files(batch, in_folders(spec)))
         typed = clean_table(parse_lines(lines, sep), spec)
         metrics = typed.agg(*failure_metrics(spec.columns))
         cols = []

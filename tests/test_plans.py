@@ -2,10 +2,10 @@
 
 import datetime as dt
 
-from landfall.plans import jobs
-from landfall.plans.ingest import clean_table, table_lines
+from landfall.plans import history, jobs
+from landfall.plans.ingest import BatchRequest, clean_table, run_batch, table_lines
 from landfall.sources.delimited import parse_lines
-from landfall.sources.landing import FILE_RANGES, Landing, file_ranges
+from landfall.sources.landing import FILE_RANGES, Landing, file_ranges, matches
 
 
 def plan_text(df) -> str:
@@ -37,3 +37,24 @@ def test_ranges_leave_out_other_files(spark):
 def test_named_filters_share_one_scan(spark, store):
     df = jobs.filter_named_job(spark, store)
     assert plan_text(df).count("data_lines.parquet") == 1
+
+
+def test_names_and_patterns():
+    names = ["vSEJOUR", "vS", "vs", "avS", "vMEDIC", "vACTE", "v.CTE", "vS\n", "v[MS]"]
+    found = {p: [n for n in names if matches(n, p)] for p in ("vS*", "v[MS]*", "v?CTE", "v.CTE", "vS", "v[MS", "*")}
+    assert found == {
+        "vS*": ["vSEJOUR", "vS", "vS\n"], "v[MS]*": ["vSEJOUR", "vS", "vMEDIC", "vS\n"], "v?CTE": ["vACTE", "v.CTE"], "v.CTE": ["v.CTE"],
+        "vS": ["vS"], "v[MS": [], "*": names,
+    }
+
+
+def test_a_run_over_matching_sources_and_tables(spark, store, workdir):
+    landing, now = Landing.from_store(spark, store), dt.datetime(2024, 6, 30, 7)
+    request = BatchRequest("land*/*th", "out", "logs", dt.date(2024, 6, 30), now, tables=("v?CTE", "vS*", "v[AS]*"))
+    run = run_batch(spark, landing, request, workdir)
+    files = landing.data_files_at(now).filter("root = 'landing' AND source IN ('north', 'south')")
+    lines = landing.lines.join(files, "file_id").groupBy("table_name").count().collect()
+    assert {r.table_name: r.csv for r in run.report} == {r.table_name: r["count"] for r in lines if r.table_name in ("vSEJOUR", "vACTE")}
+    assert "/2024-06-30/*th" in run.report_path
+    counts = history.row_counts(spark, landing, {"out": "land*/*th"}, now, workdir).collect()
+    assert {r.table_name: (r.csv_lines, r.snapshot_rows) for r in counts} == {r.table_name: (r.csv, r.parquet) for r in run.report}
