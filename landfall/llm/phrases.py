@@ -4,10 +4,10 @@ Phrases are counted level by level: all words first, then pairs, then longer phr
 the two phrases one word shorter inside it are, so each level skips what the level before rules out. That is looked up
 in a bitmap of fixed size; two phrases that share a bit cost time and never change a count.
 
-Each task counts in a trie. It is shallow: phrases share hash tables, and a table that grows too large bursts into two
-at a word boundary. When all tables together reach a limit the largest ones, whole subtrees, are written out as sorted
-runs and emptied. Spark deals the runs by ranges of phrases, so a common first word spreads over many tasks, and equal
-phrases of all runs meet in one pass over each sorted range.
+Each task counts in a trie. It is shallow: phrases share hash tables, and a table that grows too large bursts into
+several at word boundaries. When all tables together reach a limit the largest ones, whole subtrees, are handed on as
+sorted runs and emptied. Spark deals the runs by their first word, each word over several partitions because some begin
+very many phrases, and equal phrases of all runs meet in one pass over each sorted partition.
 """
 
 from __future__ import annotations
@@ -33,11 +33,13 @@ UNKNOWN_LANGUAGE = "und"
 TEXTS_AT_ONCE = 1000
 #: Bits of a phrase's key that number one word, and so the longest phrases that fit 63 bits.
 WORD_BITS, LONGEST = 21, 3
-#: A table bursts beyond the first size; tables are written out when all of them together exceed the second.
-BURST, ENTRIES = 300_000, 2_000_000
+#: A table bursts into so many when it exceeds the first size; tables are emptied when all together exceed the second.
+BURST_INTO, BURST, ENTRIES = 16, 200_000, 2_000_000
 #: Bits of the map of frequent phrases: 16 MB.
 MAP_BITS = 27
 CHUNK_BITS = 15
+#: Into so many parts the phrases that share a first word are dealt.
+PREFIX_PARTS = 64
 #: Into so many parts the phrases of a language are dealt to find its first ones.
 SHARES = 64
 RUN = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("count", pa.int64())])
@@ -60,14 +62,17 @@ class PhraseTrie:
                 self.burst(n)
 
     def burst(self, n: int) -> None:
-        """Cut table ``n`` in two, between two first words or else between two words further on."""
-        keys = np.sort(np.fromiter(self.tables[n], np.int64, len(self.tables[n])))
-        middle = int(keys[len(keys) // 2])
-        cut = next(c for level in range(LONGEST - 1, -1, -1) if (c := middle >> level * WORD_BITS << level * WORD_BITS) > keys[0])
-        table = self.tables[n]
-        upper = Counter({key: count for key, count in table.items() if key >= cut})
-        self.tables[n : n + 1] = [Counter({key: count for key, count in table.items() if key < cut}), upper]
-        self.bounds.insert(n, cut)
+        """Cut table ``n`` into parts of like size, between two first words or else between two words further on."""
+        keys, counts = entries(self.tables[n])
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        cuts: set[int] = set()
+        for middle in keys[len(keys) * np.arange(1, BURST_INTO) // BURST_INTO].tolist():
+            cuts.add(next(c for level in range(LONGEST - 1, -1, -1) if (c := middle >> level * WORD_BITS << level * WORD_BITS) > keys[0]))
+        bounds = sorted(cuts)
+        places = np.searchsorted(keys, bounds)
+        self.tables[n : n + 1] = [Counter(dict(zip(*(part.tolist() for part in parts), strict=True))) for parts in zip(np.split(keys, places), np.split(counts, places), strict=True)]
+        self.bounds[n:n] = bounds
 
     def take(self, left: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Empty the largest tables, with their keys and counts, until at most ``left`` entries are held."""
@@ -77,14 +82,21 @@ class PhraseTrie:
                 return
             table, self.tables[n] = self.tables[n], Counter()
             held -= len(table)
-            yield np.fromiter(table, np.int64, len(table)), np.fromiter(table.values(), np.int64, len(table))
+            yield entries(table)
+
+
+def entries(table: Counter) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(table, np.int64, len(table)), np.fromiter(table.values(), np.int64, len(table))
 
 
 class PhraseCounter:
-    """Counts the phrases of ``size`` words in one task; ``frequent`` maps the phrases one word shorter that may occur in them."""
+    """Counts the phrases of ``size`` words in one task; ``frequent`` maps the phrases one word shorter that may occur in them.
+
+    With the single words, the empty phrase of a language counts all its words.
+    """
 
     def __init__(self, size: int, frequent: np.ndarray | None):
-        self.size, self.frequent = size, frequent
+        self.size, self.frequent, self.totals = size, frequent, Counter()
         self.restart()
 
     def restart(self) -> None:
@@ -109,6 +121,7 @@ class PhraseCounter:
         numbers = self.number(lang, words.different.to_pylist())[words.codes]
         breaks = pc.equal(words.different, BREAK).to_numpy(zero_copy_only=False)[words.codes]
         is_word = ~breaks & pc.not_equal(words.different, "").to_numpy(zero_copy_only=False)[words.codes]
+        self.totals[lang] += int(is_word.sum())
         breaks[words.first[:-1]] = True
         piece, numbers = np.cumsum(breaks)[is_word], numbers[is_word]
         whole = piece[self.size - 1 :] == piece[: len(piece) - self.size + 1]
@@ -130,6 +143,13 @@ class PhraseCounter:
             yield from run.sort_by([("phrase", "ascending"), ("lang", "ascending")]).to_batches()
 
 
+    def rest(self) -> Iterator[pa.RecordBatch]:
+        """All that is left, and the totals."""
+        yield from self.runs(0)
+        if self.size == 1:
+            yield pa.RecordBatch.from_pylist([{"lang": lang, "phrase": "", "count": n} for lang, n in self.totals.items()], RUN)
+
+
 def phrase_hash(words: list[np.ndarray]) -> np.ndarray:
     return reduce(lambda so_far, word: so_far << np.uint64(1) ^ word, words)
 
@@ -150,13 +170,13 @@ def count_runs(docs: DataFrame, size: int, frequent: np.ndarray | None) -> DataF
                 texts = batch[1].filter(pc.equal(batch[0], lang))
                 for at in range(0, len(texts), TEXTS_AT_ONCE):
                     yield from counter.add(lang, texts.slice(at, TEXTS_AT_ONCE))
-        yield from counter.runs(0)
+        yield from counter.rest()
 
     return docs.mapInArrow(count, COUNTED)
 
 
 def merge_runs(runs: DataFrame, least: int) -> DataFrame:
-    """The sums of equal phrases that reach ``least``, from one pass over each sorted range of phrases."""
+    """The sums of equal phrases that reach ``least``, from one pass over each sorted partition."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = RUN.empty_table()
@@ -173,7 +193,8 @@ def merge_runs(runs: DataFrame, least: int) -> DataFrame:
         yield from last.filter(pc.greater_equal(last["count"], least)).to_batches()
 
     # Phrases differ early and languages hardly ever, so this order is the quick one to compare by.
-    return runs.repartitionByRange("phrase", "lang").sortWithinPartitions("phrase", "lang").mapInArrow(merge, COUNTED)
+    prefix, part = F.substring_index("phrase", " ", 1), F.pmod(F.xxhash64("phrase"), F.lit(PREFIX_PARTS))
+    return runs.repartition(prefix, part).sortWithinPartitions("phrase", "lang").mapInArrow(merge, COUNTED)
 
 
 def frequent_map(phrases: DataFrame) -> np.ndarray:
@@ -212,11 +233,9 @@ def collocations(
     texts = docs.select(F.coalesce(lang_col, F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text_col).alias("text"))
     levels, frequent = [], None
     for size in range(1, longest + 1):
-        runs = stored(count_runs(texts, size, frequent), f"phrases-{size}")
-        if size == 1:
-            totals = runs.groupBy("lang").agg(F.sum("count").alias("n"))
-        levels.append(stored(merge_runs(runs, least), f"frequent-phrases-{size}"))
+        levels.append(stored(merge_runs(count_runs(texts, size, frequent), least), f"frequent-phrases-{size}"))
         frequent = frequent_map(levels[-1]) if size < longest else None
+    totals = levels[0].filter("phrase = ''").select("lang", F.col("count").alias("n"))
     counts = reduce(DataFrame.union, levels)
     phrases = counts.withColumn("words", F.split("phrase", " ")).withColumn("size", F.size("words")).filter("size > 1")
 

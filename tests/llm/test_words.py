@@ -93,11 +93,11 @@ def test_phrases_equal_plain_counting(spark):
 
 
 def test_scores_beyond_64_bits_are_exact(spark, monkeypatch):
-    counts = [("en", "a", 3 * 10**12 + 1), ("en", "b", 2 * 10**12 + 7), ("en", "a b", 10**12 + 3)]
+    counts = [("en", "", 10**13), ("en", "a", 3 * 10**12 + 1), ("en", "b", 2 * 10**12 + 7), ("en", "a b", 10**12 + 3)]
     monkeypatch.setattr(phrases, "count_runs", lambda docs, size, frequent: spark.createDataFrame(
         [c for c in counts if c[1].count(" ") == size - 1], phrases.COUNTED))
     (row,) = collocations(spark.createDataFrame([("x", "en")], "text string, lang string")).collect()
-    assert row.score == 10**6 * counts[2][2] ** 2 // (counts[0][2] * counts[1][2])
+    assert row.score == 10**6 * counts[3][2] ** 2 // (counts[1][2] * counts[2][2])
 
 
 @pytest.mark.parametrize("words", [(50_000, 50_000), (3, 1_000_000)])
