@@ -17,7 +17,7 @@ from landfall.functions.fields import field_value
 from landfall.functions.dates import date_to_timestamp, iso_string_to_date, timestamp_to_date
 from landfall.functions.parse import parse_date, parse_double, parse_long
 from landfall.functions.text import blank_to_null, normalize_text, trim_text
-from landfall.operators import audits, repair, stays
+from landfall.operators import audits, matches, profiles, repair, stays
 from landfall.operators.clean import FAILURE_SCHEMA, normalize_columns, output_name, typed_columns
 from landfall.operators.filters import R3, filter_line_type, known_filter, line_type_is_x
 from landfall.plans.ingest import BatchRequest, clean_table, load_table, run_files, table_lines
@@ -175,6 +175,27 @@ def repaired_records(spark: SparkSession, store: str, instant=CURRENT) -> DataFr
     return repair.repaired_records(lines, DEFAULT_SEP, SEP_BY_SOURCE)
 
 
+def column_profiles(spark: SparkSession, store: str, first_day: str = "2024-02-10", last_day: str = "2024-04-20", output: str | None = None) -> DataFrame:
+    """Profile every column by the day its files came, and answer for the days from first to last from the profiles.
+
+    The profiles are written under ``output``, a folder for each day; removed files count too. Further ranges need
+    only ``profiles.profile_of`` over that table.
+    """
+    landing = landing_store(spark, store)
+    folders = audits.folder_table(landing, [LANDING])
+    columns = catalog.column_specs(landing.sidecars).join(folders.select("meta_path"), "meta_path", "left_semi").select(
+        *profiles.COLUMN[:3], F.col("ordinal").cast("int").alias("ordinal"), F.lower("name").alias("column"), "type"
+    )
+    files = landing.files.filter(is_data_file(F.col("file_name"))).withColumn("day", F.to_date("received_at"))
+    files = files.join(folders.select(*profiles.COLUMN[:3], "n_columns"), profiles.COLUMN[:3])
+    parsed = parse_lines(lines_of(landing, files, [*profiles.COLUMN[:3], "day", "n_columns"]), DEFAULT_SEP, SEP_BY_SOURCE)
+    daily = profiles.daily_profiles(parsed.withColumn("status", line_status(F.col("n_columns"))), columns)
+    kept = output or f"{new_workspace(spark, 'profiles')}/daily"
+    daily.write.partitionBy("day").parquet(kept)
+    stored = spark.read.schema(daily.schema).parquet(kept)
+    return profiles.profile_of(stored.filter(F.col("day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))), columns)
+
+
 # ---- stays and acts over all sources ------------------------------------------------------------------
 
 def typed_records(landing: Landing, table_name: str, columns: list[str], instant=CURRENT, root: str = LANDING) -> DataFrame:
@@ -214,6 +235,12 @@ def bed_census(spark: SparkSession, store: str, first_day: dt.date = dt.date(202
     return stays.bed_census(typed_records(landing_store(spark, store), "vSEJOUR", columns), first_day, last_day)
 
 
+def establishment_matches(spark: SparkSession, store: str) -> DataFrame:
+    """Establishments that are registered under different ids with nearly the same name."""
+    rows = typed_records(landing_store(spark, store), "vETAB", ["id_rp_ej", "raison_sociale"])
+    return matches.similar_names(rows.select(F.col("id_rp_ej").alias("id"), F.col("raison_sociale").alias("name")))
+
+
 # ---- filters and cleaning on one folder -------------------------------------------------------------
 
 def filter_line_type_job(spark: SparkSession, store: str, folder: str = "landing/south/vSEJOUR",

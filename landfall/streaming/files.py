@@ -58,6 +58,15 @@ def _write_batch(df: DataFrame, output: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{output.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
 
+def append_handler(output: str):
+    """Keeps the rows of a stream as they are."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, output, batch_id)
+
+    return handle
+
+
 def _data_files(batch: DataFrame, cond=None) -> DataFrame:
     files = batch.filter(is_data_file(F.col("file_name")))
     return files if cond is None else files.filter(cond)
@@ -149,6 +158,7 @@ def failure_count_totals(spark: SparkSession, output: str, spec: TableSpec) -> D
 
 __all__ = [
     "ARRIVAL_SCHEMA",
+    "append_handler",
     "arrivals",
     "failure_count_handler",
     "failure_count_totals",
