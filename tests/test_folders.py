@@ -47,3 +47,20 @@ def test_a_table_reads_only_its_own_files(spark, workdir):
     assert sorted(r.line for r in lines) == ["1\tx", "2\ty"] and len({r.line_id for r in lines}) == 2
     loaded = load_table(spark, landing, spec, f"{workdir}/out", "2024-01-01", sep="\\t", ranges=ranges)
     assert sorted(map(tuple, spark.read.parquet(loaded.path).collect())) == [(1, "x"), (2, "y")]
+
+
+def test_lines_of_one_file_are_loaded_by_several_tasks(spark, workdir):
+    base = f"{workdir}/tree"
+    write(f"{base}/land/a/t/t.meta", "N|Long\n")
+    write(f"{base}/land/a/t/1.csv", "".join(f"{n}\n" for n in range(1000)))
+    landing = Landing.from_folders(spark, base)
+    spec = table_specs(landing.catalog(), InputRoot("land", "a"), ["t"])[0]
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"  # would put so few lines together again
+    spark.conf.set(joined, "false")
+    try:
+        loaded = load_table(spark, landing, spec, f"{workdir}/out", "2024-01-01")
+    finally:
+        spark.conf.unset(joined)
+    rows = spark.read.parquet(loaded.path)
+    assert sorted(r.n for r in rows.collect()) == list(range(1000))
+    assert len(rows.inputFiles()) > 1
